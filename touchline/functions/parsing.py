@@ -48,9 +48,9 @@ def dec(c) -> Column:
 def match_date(c) -> Column:
     """Calendar date of a ``dd/MM/yyyy`` or ``dd/MM/yy`` (20yy) field."""
     d = _col(c)
-    long_form = F.try_to_date(d, F.lit("dd/MM/yyyy"))
+    long_form = F.try_to_date(d, "dd/MM/yyyy")
     short_form = F.try_to_date(
-        F.concat(F.substring(d, 1, 6), F.lit("20"), F.substring(d, 7, 2)), F.lit("dd/MM/yyyy")
+        F.concat(F.substring(d, 1, 6), F.lit("20"), F.substring(d, 7, 2)), "dd/MM/yyyy"
     )
     return F.when(d.rlike(DATE4_TEXT), long_form).when(d.rlike(DATE2_TEXT), short_form)
 

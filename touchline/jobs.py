@@ -8,7 +8,8 @@ column-pruned by Catalyst, so a job reads only the fields it uses.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.plans import reports
+from touchline.plans import divisions as divs
+from touchline.plans import reports, teams
 from touchline.sources.season import read_table, season_ingest
 
 
@@ -104,3 +105,95 @@ def goal_band_counts(spark, folder):
 
 def preview_rows(spark, folder):
     return reports.preview_rows(typed_season(spark, folder))
+
+
+def team_record(spark, folder):
+    return teams.team_record(typed_season(spark, folder))
+
+
+def league_table(spark, folder):
+    return teams.league_table(typed_season(spark, folder))
+
+
+def head_to_head(spark, folder):
+    return teams.head_to_head(typed_season(spark, folder))
+
+
+def clean_sheets_by_team(spark, folder):
+    return teams.clean_sheets_by_team(typed_season(spark, folder))
+
+
+def over_2_5_by_team(spark, folder):
+    return teams.over_2_5_by_team(typed_season(spark, folder))
+
+
+def shot_conversion_by_team(spark, folder):
+    return teams.shot_conversion_by_team(typed_season(spark, folder))
+
+
+def team_discipline(spark, folder):
+    return teams.team_discipline(typed_season(spark, folder))
+
+
+def top_scoring_teams(spark, folder):
+    return teams.top_scoring_teams(typed_season(spark, folder))
+
+
+def team_list_all_sides(spark, folder):
+    return teams.team_list_all_sides(typed_season(spark, folder))
+
+
+def team_losses_all(spark, folder):
+    return teams.team_losses_all(typed_season(spark, folder))
+
+
+def longest_unbeaten_run(spark, folder):
+    return teams.longest_unbeaten_run(typed_season(spark, folder))
+
+
+def team_form_last5(spark, folder):
+    return teams.team_form_last5(typed_season(spark, folder))
+
+
+def goals_by_division_season(spark, folder):
+    return divs.goals_by_division_season(typed_season(spark, folder))
+
+
+def home_advantage_by_season(spark, folder):
+    return divs.home_advantage_by_season(typed_season(spark, folder))
+
+
+def both_teams_scored_by_division(spark, folder):
+    return divs.both_teams_scored_by_division(typed_season(spark, folder))
+
+
+def result_shares_by_division(spark, folder):
+    return divs.result_shares_by_division(typed_season(spark, folder))
+
+
+def halftime_fulltime_matrix(spark, folder):
+    return divs.halftime_fulltime_matrix(typed_season(spark, folder))
+
+
+def comebacks(spark, folder):
+    return divs.comebacks(typed_season(spark, folder))
+
+
+def scoreline_frequency(spark, folder):
+    return divs.scoreline_frequency(typed_season(spark, folder))
+
+
+def biggest_wins(spark, folder):
+    return divs.biggest_wins(typed_season(spark, folder))
+
+
+def goals_by_country(spark, folder):
+    return divs.goals_by_country(typed_season(spark, folder), divisions(spark, folder))
+
+
+def unknown_division_rows(spark, folder):
+    return divs.unknown_division_rows(season(spark, folder), divisions(spark, folder))
+
+
+def referee_discipline(spark, folder):
+    return divs.referee_discipline(season(spark, folder))
