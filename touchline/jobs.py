@@ -9,7 +9,7 @@ column-pruned by Catalyst, so a job reads only the fields it uses.
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.plans import divisions as divs
-from touchline.plans import reports, teams
+from touchline.plans import odds, quality, reports, teams
 from touchline.sources.season import read_table, season_ingest
 
 
@@ -197,3 +197,35 @@ def unknown_division_rows(spark, folder):
 
 def referee_discipline(spark, folder):
     return divs.referee_discipline(season(spark, folder))
+
+
+def column_quality_profile(spark, folder):
+    return quality.column_quality_profile(season(spark, folder), divisions(spark, folder))
+
+
+def result_audit(spark, folder):
+    return quality.result_audit(season(spark, folder))
+
+
+def duplicate_lines(spark, folder):
+    return quality.duplicate_lines(season(spark, folder))
+
+
+def season_dedup(spark, folder):
+    return quality.season_dedup(season(spark, folder))
+
+
+def conflicting_match_reports(spark, folder):
+    return quality.conflicting_match_reports(typed_season(spark, folder))
+
+
+def bookmaker_margin(spark, folder):
+    return odds.bookmaker_margin(typed_season(spark, folder))
+
+
+def favourite_win_rate(spark, folder):
+    return odds.favourite_win_rate(typed_season(spark, folder))
+
+
+def odds_calibration(spark, folder):
+    return odds.odds_calibration(typed_season(spark, folder))
