@@ -9,7 +9,7 @@ column-pruned by Catalyst, so a job reads only the fields it uses.
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.plans import divisions as divs
-from touchline.plans import odds, quality, reports, teams
+from touchline.plans import approx, feeds, odds, quality, reports, teams
 from touchline.sources.season import read_table, season_ingest
 
 
@@ -229,3 +229,41 @@ def favourite_win_rate(spark, folder):
 
 def odds_calibration(spark, folder):
     return odds.odds_calibration(typed_season(spark, folder))
+
+
+def approx_distinct_teams(spark, folder):
+    return approx.approx_distinct_teams(season(spark, folder))
+
+
+def approx_goal_quantiles(spark, folder):
+    return approx.approx_goal_quantiles(typed_season(spark, folder))
+
+
+def approx_top_scorelines(spark, folder):
+    return approx.approx_top_scorelines(typed_season(spark, folder))
+
+
+def match_sample(spark, folder):
+    return approx.match_sample(season(spark, folder))
+
+
+def feed_timed(spark, folder):
+    return read_table(spark, folder, "feed_timed")
+
+
+def feed_untimed(spark, folder):
+    return read_table(spark, folder, "feed_untimed")
+
+
+def shifted_layout_quarantine(spark, folder):
+    return feeds.shifted_layout_quarantine(feed_timed(spark, folder), feed_untimed(spark, folder))
+
+
+def feed_season_reconcile(spark, folder):
+    return feeds.feed_season_reconcile(
+        feed_timed(spark, folder), feed_untimed(spark, folder), season(spark, folder)
+    )
+
+
+def match_upsert(spark, folder):
+    return feeds.match_upsert(season(spark, folder), feed_timed(spark, folder), feed_untimed(spark, folder))
