@@ -9,7 +9,8 @@ column-pruned by Catalyst, so a job reads only the fields it uses.
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.plans import divisions as divs
-from touchline.plans import approx, feeds, odds, quality, reports, teams
+from touchline.plans import approx, feeds, graphs, models, odds, quality, reports, teams
+from touchline.operators.lineage import scratch_dir
 from touchline.sources.season import read_table, season_ingest
 
 
@@ -267,3 +268,28 @@ def feed_season_reconcile(spark, folder):
 
 def match_upsert(spark, folder):
     return feeds.match_upsert(season(spark, folder), feed_timed(spark, folder), feed_untimed(spark, folder))
+
+
+def team_components(spark, folder):
+    return graphs.team_components(spark, season(spark, folder))
+
+
+def team_rank_pagerank(spark, folder):
+    return graphs.team_rank_pagerank(spark, typed_season(spark, folder))
+
+
+def outcome_prediction(spark, folder):
+    return models.outcome_prediction(typed_season(spark, folder))
+
+
+def total_goals_prediction(spark, folder):
+    return models.total_goals_prediction(typed_season(spark, folder))
+
+
+def poisson_team_strength(spark, folder):
+    return models.poisson_team_strength(typed_season(spark, folder))
+
+
+def season_report_menu(spark, folder):
+    """All eight season reports written under the checkpoint folder; returns the manifest."""
+    return reports.run_season_reports(typed_season(spark, folder), scratch_dir(spark, "season-reports"))

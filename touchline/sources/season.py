@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.parsing import num
+from touchline.functions.sqltext import TYPED_SEASON_SQL
 from touchline.schema import SEASON_COLUMNS, TYPED_INT_COLUMNS
 
 # One set of CSV options for batch and stream reads: a header row, and a
@@ -71,3 +72,7 @@ def season_ingest(raw: DataFrame, strict: bool = False) -> DataFrame:
         for c in SEASON_COLUMNS
     ]
     return raw.select(*cols)
+
+
+# DuckDB statement of the typed match table, for tests.
+SEASON_INGEST_SQL = TYPED_SEASON_SQL
