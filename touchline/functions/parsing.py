@@ -46,13 +46,25 @@ def dec(c) -> Column:
 
 
 def match_date(c) -> Column:
-    """Calendar date of a ``dd/MM/yyyy`` or ``dd/MM/yy`` (20yy) field."""
+    """Calendar date of a ``dd/MM/yyyy`` or ``dd/MM/yy`` (20yy) field.
+
+    Built from integer parts rather than a date parser: the first of the
+    month plus (day - 1) days is the date exactly when it stays in that
+    month, so impossible days such as 31/02 give NULL without exceptions.
+    """
     d = _col(c)
-    long_form = F.try_to_date(d, "dd/MM/yyyy")
-    short_form = F.try_to_date(
-        F.concat(F.substring(d, 1, 6), F.lit("20"), F.substring(d, 7, 2)), "dd/MM/yyyy"
+    long_form, short_form = d.rlike(DATE4_TEXT), d.rlike(DATE2_TEXT)
+    day = F.substring(d, 1, 2).try_cast("int")
+    month = F.substring(d, 4, 2).try_cast("int")
+    year = F.when(long_form, F.substring(d, 7, 4).try_cast("int")).when(
+        short_form, F.substring(d, 7, 2).try_cast("int") + 2000
+    )
+    plausible = year.between(1, 9999) & month.between(1, 12) & day.between(1, 31)
+    first = F.make_date(
+        F.when(plausible, year).otherwise(2000), F.when(plausible, month).otherwise(1), F.lit(1)
     )
-    return F.when(d.rlike(DATE4_TEXT), long_form).when(d.rlike(DATE2_TEXT), short_form)
+    candidate = F.date_add(first, day - 1)
+    return F.when(plausible & (F.month(candidate) == month), candidate)
 
 
 def season_of(date_col) -> Column:
