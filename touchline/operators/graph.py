@@ -48,7 +48,7 @@ def pagerank(
     damping: float = 0.85,
     tol: float = 1e-9,
     max_iter: int = 500,
-    check_every: int = 4,
+    cut_every: int = 10,
 ) -> DataFrame:
     """Weighted PageRank over ``edges`` (``src``, ``dst``, ``weight``).
 
@@ -60,45 +60,56 @@ def pagerank(
 
     Both uniform shares are folded into one normalising term: after the
     link flow ``damping * inflow`` is computed, whatever is missing from a
-    total of 1 is spread evenly.  That term is a window sum over the node
-    table inside the same job, so an iteration is one job; the change is
-    checked every ``check_every`` iterations.
+    total of 1 is spread evenly (a window sum over the node table).  Every
+    node also has a marker self-link, so one join of the link table with
+    the scores carries both the flow and each node's own row: each
+    iteration reads the previous scores once, the plan grows by one step
+    per iteration, and iterations are cached and cut to the checkpoint
+    folder every ``cut_every`` iterations.
     """
     weights = edges.groupBy("src", "dst").agg(F.sum("weight").alias("w"))
-    weights = cut_lineage(weights, spark, "pr-edges")
     flowing = weights.where(F.col("w") > 0)
     out_w = flowing.groupBy("src").agg(F.sum("w").alias("out_w"))
     nodes = weights.select(F.col("src").alias("node")).unionByName(weights.select(F.col("dst").alias("node"))).distinct()
-    n = nodes.count()
-    if n == 0:
-        return nodes.withColumn("score", F.lit(0.0))
-    ranks = cut_lineage(
-        nodes.join(out_w.withColumnRenamed("src", "node"), "node", "left").select(
-            "node", F.coalesce("out_w", F.lit(0.0)).cast("double").alias("out_w"), F.lit(1.0 / n).alias("score")
-        ),
-        spark, "pr-ranks",
+    # Each link carries the share of the sender's score it moves.
+    shares = flowing.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("w"))
+    links = shares.select("src", "dst", "w", F.lit(False).alias("own")).unionByName(
+        nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("w"), F.lit(True).alias("own"))
     )
+    links = cut_lineage(links, spark, "pr-links").cache()
+    n = links.where(F.col("own")).count()
+    if n == 0:
+        return spark.createDataFrame([], "node string, score double")
+    ranks = links.where(F.col("own")).select(F.col("src").alias("node"), F.lit(1.0 / n).alias("score"))
+    ranks = cut_lineage(ranks, spark, "pr-ranks")
     everything = Window.partitionBy()
+    cached = []
     for i in range(1, max_iter + 1):
-        flow = (
-            flowing.join(ranks.select(F.col("node").alias("src"), "score", "out_w"), "src")
-            .select(F.col("dst").alias("node"), (F.col("score") * F.col("w") / F.col("out_w")).alias("c"))
-            .groupBy("node").agg(F.sum("c").alias("inflow"))
-        )
-        linked = ranks.join(flow, "node", "left").select(
-            "node", "out_w", (damping * F.coalesce("inflow", F.lit(0.0))).alias("linked"), F.col("score").alias("previous"),
+        moved = links.join(ranks.withColumnRenamed("node", "src"), "src").select(
+            F.col("dst").alias("node"),
+            F.when(F.col("own"), F.lit(0.0)).otherwise(F.col("score") * F.col("w")).alias("c"),
+            F.when(F.col("own"), F.col("score")).alias("previous"),
         )
-        step = linked.select(
-            "node", "out_w",
-            (F.col("linked") + (1.0 - F.sum("linked").over(everything)) / n).alias("score"),
+        sent = moved.groupBy("node").agg(F.sum("c").alias("c"), F.max("previous").alias("previous"))
+        step = sent.select(
+            "node",
+            (F.col("c") * damping + (1.0 - F.sum(F.col("c") * damping).over(everything)) / n).alias("score"),
             "previous",
         )
-        # The step reads the previous table twice, so the plan must be cut
-        # every iteration to keep it from doubling.
-        step = cut_lineage(step, spark, "pr-ranks")
-        ranks = step.select("node", "out_w", "score")
-        if i % check_every == 0 or i == max_iter:
-            change = step.agg(F.sum(F.abs(F.col("score") - F.col("previous")))).collect()[0][0]
-            if change is None or change < tol:
-                break
-    return ranks.select("node", "score")
+        if i % cut_every == 0:
+            step = cut_lineage(step, spark, "pr-ranks")
+            for c in cached:
+                c.unpersist()
+            cached = []
+        else:
+            step = step.cache()
+            cached.append(step)
+        change = step.agg(F.sum(F.abs(F.col("score") - F.col("previous")))).collect()[0][0]
+        ranks = step.select("node", "score")
+        if change is None or change < tol:
+            break
+    result = cut_lineage(ranks, spark, "pr-result")
+    for c in cached:
+        c.unpersist()
+    links.unpersist()
+    return result

@@ -57,12 +57,15 @@ def outcome_prediction(
     matches: DataFrame,
     predict_season: int = 2025,
     model_path: str | None = None,
+    keep: tuple = (),
 ) -> DataFrame:
     """Probabilities of home win, draw and away win for every match of
     ``predict_season`` with readable odds, from a model trained on earlier
     seasons.  Uses only the division, teams, date and odds of a match.
 
     When ``model_path`` is given the fitted pipeline is saved there.
+    ``keep`` names input columns to carry into the output (e.g. the goals,
+    to measure accuracy afterwards); they are never used as features.
     """
     rows = _odds_features(_seasoned(matches)).withColumn("div_key", F.coalesce("Div", F.lit("")))
     train = rows.where(
@@ -71,10 +74,10 @@ def outcome_prediction(
     model = outcome_model(train)
     if model_path:
         model.write().overwrite().save(model_path)
-    return score_outcomes(model, rows.where(F.col("season") == predict_season))
+    return score_outcomes(model, rows.where(F.col("season") == predict_season), keep)
 
 
-def score_outcomes(model: PipelineModel, rows: DataFrame) -> DataFrame:
+def score_outcomes(model: PipelineModel, rows: DataFrame, keep: tuple = ()) -> DataFrame:
     """Apply a fitted outcome model to rows carrying the odds features."""
     labels = model.stages[0].labels
     scored = model.transform(rows.drop("label", "outcome"))
@@ -84,7 +87,7 @@ def score_outcomes(model: PipelineModel, rows: DataFrame) -> DataFrame:
     predicted = F.when(p["H"] == best, "H").when(p["D"] == best, "D").otherwise("A")
     return scored.select(
         "Div", "Date", "HomeTeam", "AwayTeam", predicted.alias("predicted"),
-        p["H"].alias("p_home"), p["D"].alias("p_draw"), p["A"].alias("p_away"),
+        p["H"].alias("p_home"), p["D"].alias("p_draw"), p["A"].alias("p_away"), *keep,
     )
 
 
@@ -95,11 +98,14 @@ def _stat_rows(matches: DataFrame) -> DataFrame:
     )
 
 
-def total_goals_prediction(matches: DataFrame, predict_season: int = 2025, model_path: str | None = None) -> DataFrame:
+def total_goals_prediction(
+    matches: DataFrame, predict_season: int = 2025, model_path: str | None = None, keep: tuple = ()
+) -> DataFrame:
     """Total goals estimated from match statistics (shots, shots on target,
     fouls, corners, cards) by a linear model trained on earlier seasons.
 
     Missing optional statistics are imputed with the training mean.
+    ``keep`` names input columns to carry into the output, never features.
     """
     rows = _stat_rows(matches)
     train = rows.where(
@@ -115,7 +121,7 @@ def total_goals_prediction(matches: DataFrame, predict_season: int = 2025, model
     if model_path:
         model.write().overwrite().save(model_path)
     scored = model.transform(rows.where(F.col("season") == predict_season))
-    return scored.select("Div", "Date", "HomeTeam", "AwayTeam", F.col("prediction").alias("predicted_goals"))
+    return scored.select("Div", "Date", "HomeTeam", "AwayTeam", F.col("prediction").alias("predicted_goals"), *keep)
 
 
 def poisson_team_strength(matches: DataFrame, reg: float = 1e-3) -> DataFrame:
