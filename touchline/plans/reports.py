@@ -130,10 +130,12 @@ def team_losses(matches: DataFrame, team: str = "Reading") -> DataFrame:
     """Matches ``team`` lost at home or away, judged by goals, not by FTR.
 
     One filter with a disjunction: a single scan, and a row shows at most once.
+    The team test is also stated on its own so the Parquet scan can use it.
     """
+    plays = (F.col("HomeTeam") == team) | (F.col("AwayTeam") == team)
     home_loss = (F.col("HomeTeam") == team) & (F.col("FTHG") < F.col("FTAG"))
     away_loss = (F.col("AwayTeam") == team) & (F.col("FTAG") < F.col("FTHG"))
-    return matches.where(home_loss | away_loss).select(*_LOSS_COLUMNS)
+    return matches.where(plays & (home_loss | away_loss)).select(*_LOSS_COLUMNS)
 
 
 TEAM_LOSSES_SQL = (
