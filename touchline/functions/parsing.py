@@ -48,29 +48,22 @@ def dec(c) -> Column:
 def match_date(c) -> Column:
     """Calendar date of a ``dd/MM/yyyy`` or ``dd/MM/yy`` (20yy) field.
 
-    Built from integer parts rather than a date parser: the first of the
-    month plus (day - 1) days is the date exactly when it stays in that
-    month, so impossible days such as 31/02 give NULL without exceptions.
+    The text is first brought to ``dd/MM/yyyy`` (only when it has one of the
+    two shapes), then parsed once with a strict parser, so impossible days
+    such as 31/02 give NULL.  Keeping this one small expression matters:
+    filters pushed below a projection repeat it.
     """
     d = _col(c)
-    long_form, short_form = d.rlike(DATE4_TEXT), d.rlike(DATE2_TEXT)
-    day = F.substring(d, 1, 2).try_cast("int")
-    month = F.substring(d, 4, 2).try_cast("int")
-    year = F.when(long_form, F.substring(d, 7, 4).try_cast("int")).when(
-        short_form, F.substring(d, 7, 2).try_cast("int") + 2000
+    text = F.when(d.rlike(DATE4_TEXT) & (F.substring(d, 7, 4) != "0000"), d).when(
+        d.rlike(DATE2_TEXT), F.concat(F.substring(d, 1, 6), F.lit("20"), F.substring(d, 7, 2))
     )
-    plausible = year.between(1, 9999) & month.between(1, 12) & day.between(1, 31)
-    first = F.make_date(
-        F.when(plausible, year).otherwise(2000), F.when(plausible, month).otherwise(1), F.lit(1)
-    )
-    candidate = F.date_add(first, day - 1)
-    return F.when(plausible & (F.month(candidate) == month), candidate)
+    return F.try_to_date(text, "dd/MM/yyyy")
 
 
 def season_of(date_col) -> Column:
-    """Season start year: seasons run from July to June."""
-    d = _col(date_col)
-    return (F.year(d) - F.when(F.month(d) < 7, 1).otherwise(0)).cast("int")
+    """Season start year: seasons run from July to June, so the season is
+    the year of the date six months earlier."""
+    return F.year(F.add_months(_col(date_col), -6)).cast("int")
 
 
 def result_by_goals(home_goals, away_goals) -> Column:
