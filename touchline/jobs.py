@@ -293,3 +293,11 @@ def poisson_team_strength(spark, folder):
 def season_report_menu(spark, folder):
     """All eight season reports written under the checkpoint folder; returns the manifest."""
     return reports.run_season_reports(typed_season(spark, folder), scratch_dir(spark, "season-reports"))
+
+
+def home_away_split(spark, folder):
+    return teams.home_away_split(typed_season(spark, folder))
+
+
+def referee_home_win_share(spark, folder):
+    return divs.referee_home_win_share(typed_season(spark, folder))

@@ -377,3 +377,42 @@ TEAM_FORM_LAST5_SQL = (
     "CAST(sum(CASE WHEN rn > 5 THEN 0 WHEN letter = 'W' THEN 3 WHEN letter = 'D' THEN 1 ELSE 0 END) AS BIGINT) "
     "AS points_last5 FROM o GROUP BY team"
 )
+
+
+def home_away_split(matches: DataFrame) -> DataFrame:
+    """Per team: points per match at home and away (3 a win, 1 a draw, by
+    goals), and the difference, to show how much each team relies on its
+    home ground."""
+    venue = team_sides(
+        matches.where(F.col("FTHG").isNotNull() & F.col("FTAG").isNotNull()),
+        home={"team": "HomeTeam", "gf": "FTHG", "ga": "FTAG", "at_home": F.lit(True)},
+        away={"team": "AwayTeam", "gf": "FTAG", "ga": "FTHG", "at_home": F.lit(False)},
+    ).where(F.col("team").isNotNull())
+    points = F.when(F.col("gf") > F.col("ga"), 3).when(F.col("gf") == F.col("ga"), 1).otherwise(0)
+    agg = venue.groupBy("team").agg(
+        F.count_if(F.col("at_home")).alias("home_matches"),
+        F.sum(F.when(F.col("at_home"), points)).alias("_hp"),
+        F.count_if(~F.col("at_home")).alias("away_matches"),
+        F.sum(F.when(~F.col("at_home"), points)).alias("_ap"),
+    )
+    return agg.select(
+        "team", "home_matches",
+        (F.col("_hp") / F.col("home_matches")).alias("home_points_per_match"),
+        "away_matches",
+        (F.col("_ap") / F.col("away_matches")).alias("away_points_per_match"),
+    ).withColumn("home_edge", F.col("home_points_per_match") - F.col("away_points_per_match"))
+
+
+HOME_AWAY_SPLIT_SQL = (
+    _TYPED + ", v AS (SELECT HomeTeam AS team, true AS at_home, FTHG AS gf, FTAG AS ga FROM typed "
+    "WHERE FTHG IS NOT NULL AND FTAG IS NOT NULL UNION ALL SELECT AwayTeam, false, FTAG, FTHG FROM typed "
+    "WHERE FTHG IS NOT NULL AND FTAG IS NOT NULL), p AS (SELECT team, at_home, "
+    "CASE WHEN gf > ga THEN 3 WHEN gf = ga THEN 1 ELSE 0 END AS pts FROM v WHERE team IS NOT NULL) "
+    "SELECT team, count(*) FILTER (WHERE at_home) AS home_matches, "
+    "sum(pts) FILTER (WHERE at_home) / count(*) FILTER (WHERE at_home) AS home_points_per_match, "
+    "count(*) FILTER (WHERE NOT at_home) AS away_matches, "
+    "sum(pts) FILTER (WHERE NOT at_home) / count(*) FILTER (WHERE NOT at_home) AS away_points_per_match, "
+    "sum(pts) FILTER (WHERE at_home) / count(*) FILTER (WHERE at_home) - "
+    "sum(pts) FILTER (WHERE NOT at_home) / count(*) FILTER (WHERE NOT at_home) AS home_edge "
+    "FROM p GROUP BY team"
+)
