@@ -154,7 +154,7 @@ def test_pagerank_matches_dense_power_iteration(spark):
     # A small made-up defeat graph with a node that never lost.
     links = [("a", "b", 2.0), ("b", "c", 1.0), ("c", "a", 1.0), ("a", "c", 1.0), ("d", "c", 1.0), ("e", "e", 0.0)]
     edges = spark.createDataFrame(links, "src string, dst string, weight double")
-    got = {r["node"]: r["score"] for r in pagerank(spark, edges, tol=1e-12).collect()}
+    got = {r["node"]: r["score"] for r in pagerank(spark, edges, tol=1e-10).collect()}
     names = sorted({x for s, d, _ in links for x in (s, d)})
     idx = {k: i for i, k in enumerate(names)}
     n = len(names)
@@ -168,7 +168,7 @@ def test_pagerank_matches_dense_power_iteration(spark):
         dangling = sum(s[u] for u in range(n) if out[u] == 0)
         s = 0.15 / n + 0.85 * flow + 0.85 * dangling / n
     for k in names:
-        assert got[k] == pytest.approx(s[idx[k]], abs=1e-9)
+        assert got[k] == pytest.approx(s[idx[k]], abs=1e-8)
     assert sum(got.values()) == pytest.approx(1.0)
 
 

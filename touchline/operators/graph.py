@@ -7,7 +7,7 @@ folder after every iteration, so plans stay one iteration deep and a lost
 executor only costs the current iteration.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators.lineage import cut_lineage
@@ -54,47 +54,53 @@ def pagerank(
 
     Nodes are every ``src`` and ``dst``.  A node's score flows to its
     out-links in proportion to their weights; nodes without out-links
-    spread their score over all nodes, as does the teleport share
-    ``1 - damping``.  Scores sum to 1.  Iterates until the L1 change falls
-    below ``tol``.
+    (dangling nodes) spread their score over all nodes, as does the
+    teleport share ``1 - damping``.  Scores sum to 1.  Iterates until the
+    L1 change falls below ``tol``.
 
-    Both uniform shares are folded into one normalising term: after the
-    link flow ``damping * inflow`` is computed, whatever is missing from a
-    total of 1 is spread evenly (a window sum over the node table).  Every
-    node also has a marker self-link, so one join of the link table with
-    the scores carries both the flow and each node's own row: each
-    iteration reads the previous scores once, the plan grows by one step
-    per iteration, and iterations are cached and cut to the checkpoint
-    folder every ``cut_every`` iterations.
+    Every node has a marker self-link, so one join of the link table with
+    the scores carries both the flow and each node's own row: an iteration
+    reads the previous scores once and is one aggregation.  The uniform
+    share of the next iteration needs only the total score of dangling
+    nodes, which the same small action that checks convergence returns.
+    Iterations are cached and cut to the checkpoint folder every
+    ``cut_every`` iterations.
     """
     weights = edges.groupBy("src", "dst").agg(F.sum("weight").alias("w"))
     flowing = weights.where(F.col("w") > 0)
     out_w = flowing.groupBy("src").agg(F.sum("w").alias("out_w"))
     nodes = weights.select(F.col("src").alias("node")).unionByName(weights.select(F.col("dst").alias("node"))).distinct()
+    nodes = nodes.join(out_w.withColumnRenamed("src", "node"), "node", "left").select(
+        "node", F.col("out_w").isNull().alias("dangling")
+    )
     # Each link carries the share of the sender's score it moves.
     shares = flowing.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("w"))
-    links = shares.select("src", "dst", "w", F.lit(False).alias("own")).unionByName(
-        nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("w"), F.lit(True).alias("own"))
+    links = shares.select("src", "dst", "w", F.lit(False).alias("own"), F.lit(False).alias("dangling")).unionByName(
+        nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("w"),
+                     F.lit(True).alias("own"), "dangling")
     )
     links = cut_lineage(links, spark, "pr-links").cache()
-    n = links.where(F.col("own")).count()
+    counts = links.where(F.col("own")).agg(F.count(F.lit(1)), F.count_if(F.col("dangling"))).collect()[0]
+    n, n_dangling = counts[0], counts[1]
     if n == 0:
+        links.unpersist()
         return spark.createDataFrame([], "node string, score double")
     ranks = links.where(F.col("own")).select(F.col("src").alias("node"), F.lit(1.0 / n).alias("score"))
     ranks = cut_lineage(ranks, spark, "pr-ranks")
-    everything = Window.partitionBy()
+    dangling_mass = n_dangling / n
     cached = []
     for i in range(1, max_iter + 1):
+        base = (1.0 - damping * (1.0 - dangling_mass)) / n
         moved = links.join(ranks.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"),
             F.when(F.col("own"), F.lit(0.0)).otherwise(F.col("score") * F.col("w")).alias("c"),
             F.when(F.col("own"), F.col("score")).alias("previous"),
+            (F.col("own") & F.col("dangling")).alias("dangling"),
         )
-        sent = moved.groupBy("node").agg(F.sum("c").alias("c"), F.max("previous").alias("previous"))
-        step = sent.select(
-            "node",
-            (F.col("c") * damping + (1.0 - F.sum(F.col("c") * damping).over(everything)) / n).alias("score"),
-            "previous",
+        step = moved.groupBy("node").agg(
+            (F.sum("c") * damping + base).alias("score"),
+            F.max("previous").alias("previous"),
+            F.max("dangling").alias("dangling"),
         )
         if i % cut_every == 0:
             step = cut_lineage(step, spark, "pr-ranks")
@@ -104,7 +110,10 @@ def pagerank(
         else:
             step = step.cache()
             cached.append(step)
-        change = step.agg(F.sum(F.abs(F.col("score") - F.col("previous")))).collect()[0][0]
+        change, dangling_mass = step.agg(
+            F.sum(F.abs(F.col("score") - F.col("previous"))),
+            F.coalesce(F.sum(F.when(F.col("dangling"), F.col("score"))), F.lit(0.0)),
+        ).collect()[0]
         ranks = step.select("node", "score")
         if change is None or change < tol:
             break
