@@ -176,3 +176,12 @@ def test_connected_components_small_graph(spark):
     edges = spark.createDataFrame([("b", "a"), ("c", "b"), ("x", "y")], "src string, dst string")
     got = {r["node"]: r["component"] for r in connected_components(spark, edges).collect()}
     assert got == {"a": "a", "b": "a", "c": "a", "x": "x", "y": "x"}
+
+
+def test_split_shifted_files_partitions_rows(spark):
+    f = folder()
+    timed = jobs.feed_timed(spark, f)
+    passed, quarantined = feeds.split_shifted_files(timed)
+    assert passed.count() + quarantined.count() == timed.count()
+    flagged = {r["source_file"] for r in feeds.shifted_layout_quarantine(timed, timed.limit(0)).collect()}
+    assert {r["source_file"] for r in quarantined.select("source_file").distinct().collect()} == flagged

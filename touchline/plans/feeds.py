@@ -2,11 +2,12 @@
 season file, and merging feed rows into the match table.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.parsing import match_date, num
 from touchline.functions.sqltext import date_sql, num_sql
+from touchline.operators.lookup import sized_broadcast
 from touchline.sources.feeds import both_feeds_table
 
 KEY = ["Div", "match_date", "HomeTeam", "AwayTeam"]
@@ -38,17 +39,19 @@ def shifted_layout_quarantine(timed: DataFrame, untimed: DataFrame) -> DataFrame
 def split_shifted_files(feed: DataFrame):
     """(passed, quarantined) rows of one feed, by the per-file layout check.
 
-    The per-file counts are window aggregates over the rows of each file,
-    so rows are flagged in the same shuffle that counts them.
+    Files are judged from per-file counts (combined map-side, so one huge
+    file costs no more shuffle than a small one); the verdicts, one row per
+    file, are joined back to the rows, broadcast when few enough.
     """
-    per_file = Window.partitionBy("source_file")
-    bad = (F.col("HS").isNotNull() & num("HS").isNull()).cast("int")
-    flagged = feed.withColumn(
-        "_shifted", F.sum(bad).over(per_file) > F.count("HS").over(per_file) / 2
+    stats = feed.groupBy("source_file").agg(*[v.alias(k) for k, v in _file_stats(feed).items()])
+    verdict = stats.select(
+        "source_file", (F.col("bad_rows") > F.col("hs_rows") / 2).alias("_shifted")
     )
+    flagged = feed.join(sized_broadcast(verdict), "source_file", "left")
+    shifted = F.coalesce(F.col("_shifted"), F.lit(False))
     return (
-        flagged.where(~F.col("_shifted")).drop("_shifted"),
-        flagged.where(F.col("_shifted")).drop("_shifted"),
+        flagged.where(~shifted).select(*feed.columns),
+        flagged.where(shifted).select(*feed.columns),
     )
 
 
