@@ -93,3 +93,10 @@ def test_strict_ingest_fails_on_junk(spark):
     with pytest.raises(Exception):
         season_ingest(raw, strict=True).collect()
     assert season_ingest(raw).collect()[0]["FTHG"] is None
+
+
+def test_run_season_reports_writes_every_report(matches, tmp_path):
+    manifest = reports.run_season_reports(matches, str(tmp_path / "reports"))
+    got = {r["report"]: r["rows"] for r in manifest.collect()}
+    assert set(got) == set(reports.SEASON_REPORTS)
+    assert got["team_list"] == 3 and got["draw_matches"] == 3 and got["goal_bands"] == 8
