@@ -146,6 +146,8 @@ def poisson_team_strength(matches: DataFrame, reg: float = 1e-3) -> DataFrame:
     fixtures = sides.groupBy("team", "opponent", "home").agg(
         F.count(F.lit(1)).cast("double").alias("weight"), F.sum("goals").cast("double").alias("goals")
     ).withColumn("rate", F.col("goals") / F.col("weight"))
+    # IRLS passes over the fixtures once per iteration: keep them in memory.
+    fixtures = fixtures.cache()
     att = StringIndexer(inputCol="team", outputCol="att_idx", stringOrderType="alphabetAsc")
     fitted_att = att.fit(fixtures)
     teams = fitted_att.labels
@@ -157,6 +159,7 @@ def poisson_team_strength(matches: DataFrame, reg: float = 1e-3) -> DataFrame:
         family="poisson", link="log", labelCol="rate", weightCol="weight", regParam=reg, maxIter=50
     )
     model = Pipeline(stages=[fitted_att, deff, enc, assembler, glm]).fit(fixtures)
+    fixtures.unpersist()
     coef = model.stages[-1].coefficients.toArray()
     intercept = model.stages[-1].intercept
     k = len(teams)
