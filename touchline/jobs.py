@@ -301,3 +301,7 @@ def home_away_split(spark, folder):
 
 def referee_home_win_share(spark, folder):
     return divs.referee_home_win_share(typed_season(spark, folder))
+
+
+def season_champions(spark, folder):
+    return teams.season_champions(typed_season(spark, folder))

@@ -416,3 +416,26 @@ HOME_AWAY_SPLIT_SQL = (
     "sum(pts) FILTER (WHERE NOT at_home) / count(*) FILTER (WHERE NOT at_home) AS home_edge "
     "FROM p GROUP BY team"
 )
+
+
+def season_champions(matches: DataFrame) -> DataFrame:
+    """The team on top of each division's table in each season, with its
+    points, goal difference and margin over the runner-up (0 on a tie at
+    the top, NULL when the division had one team)."""
+    table = league_table(matches).where(F.col("position") <= 2)
+    first = table.where(F.col("position") == 1).select(
+        "Div", "season", "team", "played", "points", "goal_diff"
+    )
+    second = table.where(F.col("position") == 2).select("Div", "season", F.col("points").alias("runner_up_points"))
+    return first.join(second, ["Div", "season"], "left").select(
+        "Div", "season", F.col("team").alias("champion"), "played", "points", "goal_diff",
+        (F.col("points") - F.col("runner_up_points")).alias("margin"),
+    )
+
+
+SEASON_CHAMPIONS_SQL = (
+    "WITH lt AS (" + LEAGUE_TABLE_SQL + ") "
+    "SELECT a.Div, a.season, a.team AS champion, a.played, a.points, a.goal_diff, "
+    "a.points - b.points AS margin FROM lt a LEFT JOIN lt b ON a.Div = b.Div AND a.season = b.season "
+    "AND b.position = 2 WHERE a.position = 1"
+)
