@@ -15,7 +15,8 @@ from touchline.functions.sqltext import TYPED_SEASON_SQL
 _TYPED = f"WITH typed AS ({TYPED_SEASON_SQL}) "
 
 
-def _total(df: DataFrame):
+def _total():
+    """Total goals of a match: NULL when either side is NULL or the sum overflows."""
     return F.try_add(F.col("FTHG"), F.col("FTAG"))
 
 
@@ -77,7 +78,7 @@ HOME_GOALS_TOTAL_SQL = _TYPED + "SELECT CAST(sum(FTHG) AS BIGINT) AS Total FROM
 def high_scoring_matches(matches: DataFrame, above: int = 3) -> DataFrame:
     """Matches with strictly more than ``above`` goals in total."""
     return (
-        matches.select("HomeTeam", "AwayTeam", _total(matches).alias("TotalGoals"))
+        matches.select("HomeTeam", "AwayTeam", _total().alias("TotalGoals"))
         .where(F.col("TotalGoals") > above)
     )
 
@@ -89,7 +90,7 @@ HIGH_SCORING_MATCHES_SQL = (
 
 def high_scoring_count(matches: DataFrame, above: int = 3) -> DataFrame:
     """Number of matches with strictly more than ``above`` goals."""
-    return matches.agg(F.count_if(_total(matches) > above).alias("match_count"))
+    return matches.agg(F.count_if(_total() > above).alias("match_count"))
 
 
 HIGH_SCORING_COUNT_SQL = (
@@ -102,7 +103,7 @@ def team_home_high_scoring(matches: DataFrame, team: str = "Burnley", at_least:
     return (
         matches.where(F.col("HomeTeam") == team)
         .select("Div", "Date", "HomeTeam", "AwayTeam", "FTHG", "FTAG", "FTR",
-                _total(matches).alias("TotalGoals"))
+                _total().alias("TotalGoals"))
         .where(F.col("TotalGoals") >= at_least)
     )
 
@@ -115,7 +116,7 @@ TEAM_HOME_HIGH_SCORING_SQL = (
 
 def team_home_high_scoring_count(matches: DataFrame, team: str = "Burnley", at_least: int = 3) -> DataFrame:
     """Number of rows of ``team_home_high_scoring``."""
-    cond = (F.col("HomeTeam") == team) & (_total(matches) >= at_least)
+    cond = (F.col("HomeTeam") == team) & (_total() >= at_least)
     return matches.agg(F.count_if(cond).alias("match_count"))
 
 
@@ -224,7 +225,7 @@ def goal_bands(matches: DataFrame, null_label: str | None = "amazing") -> DataFr
 
     A NULL total gets ``null_label``.
     """
-    total = _total(matches)
+    total = _total()
     return matches.select(
         "Div", "Date", "HomeTeam", "AwayTeam", "FTHG", "FTAG", "FTR",
         total.alias("GoalsTotal"), goal_band(total, null_label).alias("Status"),
