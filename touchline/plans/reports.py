@@ -270,7 +270,7 @@ SEASON_REPORTS = {
 
 
 def run_season_reports(matches: DataFrame, out_dir: str, names: list | None = None, fmt: str = "parquet") -> DataFrame:
-    """Run season reports and write each one, whole, to ``out_dir/<name>``.
+    """Run season reports and write each one, whole, to a new ``out_dir/<name>``.
 
     This replaces an interactive menu: ``names`` picks reports (all eight by
     default).  Every report is written by the executors; the returned
@@ -281,7 +281,7 @@ def run_season_reports(matches: DataFrame, out_dir: str, names: list | None = No
     manifest = None
     for name in chosen:
         path = f"{out_dir.rstrip('/')}/{name}"
-        SEASON_REPORTS[name](matches).write.mode("overwrite").format(fmt).save(path)
+        SEASON_REPORTS[name](matches).write.format(fmt).save(path)
         written = spark.read.format(fmt).load(path).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("report"), F.lit(path).alias("path"), "rows"
         )

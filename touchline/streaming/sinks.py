@@ -4,9 +4,10 @@
   micro-batch once, so a restart on the same checkpoint neither loses nor
   repeats rows.
 * Running aggregates run in update mode; each micro-batch's changed groups
-  are written to ``<table>/batch_id=<n>`` with overwrite, so a replayed batch
-  rewrites its own folder.  ``read_latest`` returns the newest version of
-  every group.
+  are written to ``<table>/batch_id=<n>``.  That folder belongs to the
+  micro-batch: a batch replayed after a failure rewrites it, so the table
+  holds each batch exactly once.  ``read_latest`` returns the newest
+  version of every group.
 """
 
 from pyspark.sql import DataFrame, SparkSession
