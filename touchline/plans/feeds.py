@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from touchline.functions.parsing import match_date, num
 from touchline.functions.sqltext import date_sql, num_sql
-from touchline.operators.lookup import sized_broadcast
 from touchline.sources.feeds import both_feeds_table
 
 KEY = ["Div", "match_date", "HomeTeam", "AwayTeam"]
@@ -41,13 +40,16 @@ def split_shifted_files(feed: DataFrame):
 
     Files are judged from per-file counts (combined map-side, so one huge
     file costs no more shuffle than a small one); the verdicts, one row per
-    file, are joined back to the rows, broadcast when few enough.
+    file, are joined back to the rows.  The verdict table is known only at
+    run time, so the join strategy is left to adaptive execution, which
+    broadcasts it from its measured size when small and otherwise splits a
+    skewed file's rows across tasks.
     """
     stats = feed.groupBy("source_file").agg(*[v.alias(k) for k, v in _file_stats(feed).items()])
     verdict = stats.select(
         "source_file", (F.col("bad_rows") > F.col("hs_rows") / 2).alias("_shifted")
     )
-    flagged = feed.join(sized_broadcast(verdict), "source_file", "left")
+    flagged = feed.join(verdict, "source_file", "left")
     shifted = F.coalesce(F.col("_shifted"), F.lit(False))
     return (
         flagged.where(~shifted).select(*feed.columns),
