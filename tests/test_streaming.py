@@ -131,3 +131,19 @@ def test_late_rows_split(spark, landing, tmp_path):
     late_rows = sinks.read_batches(spark, late).collect()
     assert sorted((r["HomeTeam"], r["delay_hours"]) for r in late_rows) == [("Alder", 273), ("Birch", 465)]
     assert sinks.read_batches(spark, on_time).count() == 5
+
+
+def test_rewritten_file_is_not_read_again(spark, landing, tmp_path):
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+
+    def run():
+        pipelines.start_feeds_merged(
+            spark, str(landing / "timed"), str(landing / "untimed"), out, ck, available_now=True
+        ).awaitTermination(300)
+
+    run()
+    assert spark.read.parquet(out).count() == 5
+    _land(str(landing / "timed"), "a.csv", TIMED_LAYOUT, [_row(TIMED_LAYOUT, **m) for m in WAVE_2_TIMED],
+          datetime.datetime(2025, 8, 21, 9, 0))
+    run()
+    assert spark.read.parquet(out).count() == 5
