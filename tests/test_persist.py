@@ -42,3 +42,12 @@ def test_match_table_merge_is_repeatable(spark, tmp_path):
     second = persist.read_match_table(spark, table)
     assert first.exceptAll(second).count() == 0 and second.exceptAll(first).count() == 0
     assert first.count() == jobs.match_upsert(spark, folder()).count()
+
+
+def test_typed_season_table_round_trip(spark, tmp_path):
+    raw = jobs.season(spark, folder())
+    persist.write_typed_season(raw, str(tmp_path / "typed"), files=4)
+    back = spark.read.parquet(str(tmp_path / "typed"))
+    typed = jobs.typed_season(spark, folder())
+    assert back.schema == typed.schema
+    assert back.exceptAll(typed).count() == 0 and typed.exceptAll(back).count() == 0

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from touchline.plans import divisions as divs
 from touchline.plans import feeds, quality
+from touchline.sources.season import season_ingest
 
 
 def write_pair(pair, clean_path: str, quarantine_path: str, fmt: str = "parquet") -> None:
@@ -75,3 +76,17 @@ def read_match_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The newest version of the match table."""
     current, _ = _versions(spark, table_path)
     return current
+
+
+def write_typed_season(raw: DataFrame, path: str, files: int | None = None, strict: bool = False) -> None:
+    """Write the typed match table once, for the reports to read.
+
+    ``files`` spreads the rows evenly over that many files, so later scans
+    split across the cluster even when the source arrived as a few large
+    files; by default the source's own layout is kept.  With ``strict`` the
+    write fails on the first unreadable number.
+    """
+    typed = season_ingest(raw, strict=strict)
+    if files:
+        typed = typed.repartition(files)
+    typed.write.parquet(path)
