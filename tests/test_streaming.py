@@ -147,3 +147,19 @@ def test_rewritten_file_is_not_read_again(spark, landing, tmp_path):
           datetime.datetime(2025, 8, 21, 9, 0))
     run()
     assert spark.read.parquet(out).count() == 5
+
+
+def test_shifted_files_are_quarantined(spark, landing, tmp_path):
+    # Made-up file written with a Referee column after HTR and bound to the
+    # untimed layout: HS holds the referee's name.
+    shifted = [dict(m, HS="A Ref", AS="10") for m in WAVE_2_TIMED]
+    _land(str(landing / "untimed"), "d.csv", UNTIMED_LAYOUT, [_row(UNTIMED_LAYOUT, **m) for m in shifted],
+          datetime.datetime(2025, 8, 21, 9, 0))
+    passed, bad, ck = str(tmp_path / "passed"), str(tmp_path / "bad"), str(tmp_path / "ck")
+    pipelines.start_feed_layout_check(
+        spark, str(landing / "untimed"), UNTIMED_LAYOUT, passed, bad, ck, available_now=True
+    ).awaitTermination(300)
+    assert {r["source_file"] for r in sinks.read_batches(spark, bad).collect()} == {"untimed/d.csv"}
+    ok = sinks.read_batches(spark, passed).collect()
+    assert {r["source_file"] for r in ok} == {"untimed/b.csv"}
+    assert len(ok) == 2

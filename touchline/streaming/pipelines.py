@@ -10,6 +10,7 @@ output locations must be on storage the whole cluster shares.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from touchline.plans.feeds import split_shifted_files
 from touchline.schema import TIMED_LAYOUT, UNTIMED_LAYOUT
 from touchline.sources.feeds import both_feeds_stream, read_feed_stream, type_feed
 from touchline.streaming import dedup, sinks, transforms
@@ -131,3 +132,29 @@ def start_feed_dedup(spark, timed_dir, untimed_dir, out, checkpoint, available_n
     rows = _union_all(timed, untimed, ["Div", "Date", "HomeTeam", "AwayTeam", "FTHG", "FTAG",
                                        "source_file", "arrived_at"])
     return sinks.start_append(dedup.first_arrivals(rows), out, checkpoint, available_now=available_now)
+
+
+def start_feed_layout_check(spark, feed_dir, layout, passed_out, quarantine_out, checkpoint,
+                            available_now=False, **options):
+    """Typed rows of well-bound files to ``passed_out``; rows of files bound
+    to a layout without their Referee column to ``quarantine_out``.
+
+    A file is always read whole within one micro-batch, so judging files
+    per micro-batch is exact.  Both tables are written per batch into batch
+    folders that a replayed batch overwrites.
+    """
+    rows = read_feed_stream(spark, feed_dir, layout, **options)
+
+    def split(batch, batch_id):
+        batch.persist()
+        try:
+            passed, quarantined = split_shifted_files(batch)
+            type_feed(passed).write.mode("overwrite").parquet(f"{passed_out.rstrip('/')}/batch_id={batch_id}")
+            quarantined.write.mode("overwrite").parquet(f"{quarantine_out.rstrip('/')}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
+
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(split)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
