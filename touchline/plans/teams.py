@@ -333,18 +333,27 @@ LONGEST_UNBEATEN_RUN_SQL = (
 def team_form_last5(matches: DataFrame) -> DataFrame:
     """Each team's last five results (W, D, L; newest first) and their points.
 
-    Works on pre-aggregated side keys: a window per team finds the keys
-    that cover the five newest sides, and each key is repeated as many
-    times as it fills, so the collected list per team has at most five
-    entries.
+    Works on pre-aggregated side keys.  A first window over one row per
+    (team, date) finds the newest dates that hold the last five sides, so
+    the per-team ordering of full keys only sees those few dates; each key
+    is repeated as many times as it fills, so the collected list per team
+    has at most five entries.
     """
-    keys = _dated_side_keys(matches).withColumn(
+    keys = _dated_side_keys(matches)
+    per_day = keys.groupBy("team", "match_date").agg(F.sum("n").alias("day_n"))
+    newest_days = Window.partitionBy("team").orderBy(F.desc("match_date")).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    recent_days = per_day.withColumn("before", F.coalesce(F.sum("day_n").over(newest_days), F.lit(0))).where(
+        F.col("before") < 5
+    ).select("team", "match_date")
+    recent = keys.join(recent_days, ["team", "match_date"]).withColumn(
         "letter", F.when(F.col("gf") > F.col("ga"), "W").when(F.col("gf") == F.col("ga"), "D").otherwise("L")
     )
     order = Window.partitionBy("team").orderBy(
         F.desc("match_date"), F.asc_nulls_last("opponent"), "gf", "ga"
     )
-    ranked = keys.withColumns({
+    ranked = recent.withColumns({
         "pos": F.row_number().over(order),
         "before": F.sum("n").over(order.rowsBetween(Window.unboundedPreceding, -1)),
     }).withColumn("before", F.coalesce("before", F.lit(0)))
