@@ -100,3 +100,25 @@ def test_run_season_reports_writes_every_report(matches, tmp_path):
     got = {r["report"]: r["rows"] for r in manifest.collect()}
     assert set(got) == set(reports.SEASON_REPORTS)
     assert got["team_list"] == 3 and got["draw_matches"] == 3 and got["goal_bands"] == 8
+
+
+def test_unbeaten_run_chains_across_days(spark):
+    from touchline.plans import teams
+
+    # Made-up fixtures for team X: day 1 W, L, W, W (a pasted-twice line);
+    # day 2 D, W (no defeat); day 3 W, L.  The longest run is the last two
+    # sides of day 1, both of day 2 and the first of day 3: 5.
+    lines = [
+        ("E1", "01/08/2022", "X", "A", "1", "0"),
+        ("E1", "01/08/2022", "X", "B", "0", "1"),
+        ("E1", "01/08/2022", "X", "C", "2", "0"),
+        ("E1", "01/08/2022", "X", "C", "2", "0"),
+        ("E1", "02/08/2022", "X", "A", "1", "1"),
+        ("E1", "02/08/2022", "X", "B", "3", "0"),
+        ("E1", "03/08/2022", "X", "A", "1", "0"),
+        ("E1", "03/08/2022", "X", "B", "0", "2"),
+    ]
+    raw = conform_season(spark.createDataFrame(lines, "Div string, Date string, HomeTeam string, AwayTeam string, FTHG string, FTAG string"))
+    got = {r["team"]: (r["matches"], r["longest_unbeaten"]) for r in teams.longest_unbeaten_run(season_ingest(raw)).collect()}
+    assert got["X"] == (8, 5)
+    assert got["B"] == (3, 1)

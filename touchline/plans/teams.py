@@ -295,23 +295,54 @@ def _dated_side_keys(matches: DataFrame) -> DataFrame:
 def longest_unbeaten_run(matches: DataFrame) -> DataFrame:
     """Per team, the longest run of consecutive matches without a defeat.
 
-    Sides are ordered by date, opponent (NULL last), goals for and against.
-    Islands of unbeaten sides are found with a running count of defeats;
-    identical sides are adjacent in that order, so each pre-aggregated key
-    contributes its count to one island.  Runs cross season boundaries.
+    Sides are ordered by date, opponent (NULL last), goals for and against;
+    runs cross season boundaries.  The work is split by day so that no
+    ordering ever spans more than one team-day of side keys or one team's
+    calendar:
+
+    1. Within each (team, day), islands of unbeaten sides are found with a
+       running count of defeats over the day's pre-aggregated keys, giving
+       the day's leading run, trailing run and longest inner run.
+    2. Over each team's days, a day without a defeat joins the runs around
+       it: the trailing run of one day with a defeat, the sides of the
+       defeat-free days after it, and the leading run of the next day with
+       a defeat form one run.
     """
     keys = _dated_side_keys(matches).withColumn("beaten", (F.col("gf") < F.col("ga")).cast("int"))
-    order = Window.partitionBy("team").orderBy(
-        "match_date", F.asc_nulls_last("opponent"), "gf", "ga"
+    in_day = Window.partitionBy("team", "match_date").orderBy(
+        F.asc_nulls_last("opponent"), "gf", "ga"
     ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    islands = keys.withColumn("island", F.sum("beaten").over(order))
-    runs = islands.groupBy("team", "island").agg(
+    islands = keys.withColumn("island", F.sum("beaten").over(in_day))
+    runs = islands.groupBy("team", "match_date", "island").agg(
         F.sum(F.when(F.col("beaten") == 0, F.col("n")).otherwise(0)).alias("run"),
         F.sum("n").alias("n"),
     )
-    return runs.groupBy("team").agg(
+    days = runs.groupBy("team", "match_date").agg(
+        F.sum("n").alias("n"),
+        F.max("island").alias("defeats"),
+        F.max("run").alias("best"),
+        F.max(F.when(F.col("island") == 0, F.col("run"))).alias("lead"),
+        F.max_by("run", "island").alias("trail"),
+    ).withColumn("clean", F.col("defeats") == 0)
+    calendar = Window.partitionBy("team").orderBy("match_date").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    days = days.withColumn("stretch", F.sum(F.when(F.col("clean"), 0).otherwise(1)).over(calendar))
+    stretches = days.groupBy("team", "stretch").agg(
+        F.coalesce(F.max(F.when(~F.col("clean"), F.col("trail"))), F.lit(0)).alias("start"),
+        F.coalesce(F.sum(F.when(F.col("clean"), F.col("n"))), F.lit(0)).alias("clean_sides"),
+        F.max(F.when(~F.col("clean"), F.col("lead"))).alias("opening"),
+        F.max("best").alias("best"),
+        F.sum("n").alias("n"),
+    )
+    following = Window.partitionBy("team").orderBy("stretch")
+    chained = stretches.withColumn(
+        "chain",
+        F.col("start") + F.col("clean_sides") + F.coalesce(F.lead("opening").over(following), F.lit(0)),
+    )
+    return chained.groupBy("team").agg(
         F.sum("n").cast("bigint").alias("matches"),
-        F.coalesce(F.max("run"), F.lit(0)).cast("bigint").alias("longest_unbeaten"),
+        F.greatest(F.max("best"), F.max("chain")).cast("bigint").alias("longest_unbeaten"),
     )
 
 
