@@ -18,6 +18,7 @@ from touchline.functions.parsing import num
 
 KEY = ["Div", "Date", "HomeTeam", "AwayTeam"]
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+_OUT_COLUMNS = ["Div", "Date", "HomeTeam", "AwayTeam", "FTHG", "FTAG", "source_file", "arrived_us"]
 _OUT_SCHEMA = (
     "Div string, Date string, HomeTeam string, AwayTeam string, FTHG string, FTAG string, "
     "source_file string, arrived_us long"
@@ -36,18 +37,21 @@ def first_arrivals(feed_rows: DataFrame) -> DataFrame:
             for _ in batches:
                 pass
             return
-        best = None
+        # Rows arrive in Arrow batches; only the earliest row so far is kept,
+        # so memory stays bounded however many copies a match has.
+        best, best_time = None, None
         for pdf in batches:
             if len(pdf) == 0:
                 continue
-            row = pdf.loc[[pdf["arrived_us"].idxmin()]]
-            if best is None or row["arrived_us"].iloc[0] < best["arrived_us"].iloc[0]:
-                best = row
+            i = int(pdf["arrived_us"].values.argmin())
+            t = pdf["arrived_us"].iat[i]
+            if best is None or t < best_time:
+                best, best_time = pdf.iloc[i:i + 1], t
         if best is not None:
             state.update((True,))
-            yield best[["Div", "Date", "HomeTeam", "AwayTeam", "FTHG", "FTAG", "source_file", "arrived_us"]]
+            yield best
         else:
-            yield pd.DataFrame(columns=["Div", "Date", "HomeTeam", "AwayTeam", "FTHG", "FTAG", "source_file", "arrived_us"])
+            yield pd.DataFrame(columns=_OUT_COLUMNS)
 
     complete = F.lit(True)
     for c in KEY:
