@@ -63,3 +63,20 @@ def test_team_record_adds_up(matches):
     named = matches.where(F.col("HomeTeam").isNotNull() & F.col("AwayTeam").isNotNull())
     totals = teams.team_record(named).agg(F.sum("goals_for"), F.sum("goals_against")).collect()[0]
     assert totals[0] == totals[1]
+
+
+def test_empty_season(spark):
+    from touchline.plans import approx, quality
+    from touchline.sources.season import conform_season, season_ingest
+
+    raw = conform_season(spark.createDataFrame([], "Div string"))
+    typed = season_ingest(raw)
+    divisions = spark.createDataFrame([("E1", "First", "Aldoria", 2)], "div_code string, div_name string, country string, tier int")
+    assert reports.team_count(typed).collect()[0][0] == 0
+    assert reports.draw_count(typed).collect()[0][0] == 0
+    assert reports.high_scoring_count(typed).collect()[0][0] == 0
+    assert reports.home_goals_total(typed).collect()[0][0] is None
+    assert reports.team_list(typed).count() == 0 and reports.goal_bands(typed).count() == 0
+    profile = quality.column_quality_profile(raw, divisions).collect()
+    assert len(profile) == 32 and all(r["rows"] == 0 and r["nulls"] == 0 for r in profile)
+    assert approx.approx_distinct_teams(raw).collect()[0][0] == 0
