@@ -167,7 +167,7 @@ def poisson_team_strength(matches: DataFrame, reg: float = 1e-3) -> DataFrame:
 
 
 def _strength_table(spark: SparkSession, teams, coef, k, intercept) -> DataFrame:
-    # One-hot with dropLast: the last team by name is the reference (0).
+    # One-hot with dropLast: the last team by name is the baseline (0).
     # The defence block has one slot per team plus one for unseen names.
     att = list(coef[: k - 1]) + [0.0]
     d = list(coef[k - 1: 2 * k - 1])
