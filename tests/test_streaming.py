@@ -163,3 +163,18 @@ def test_shifted_files_are_quarantined(spark, landing, tmp_path):
     ok = sinks.read_batches(spark, passed).collect()
     assert {r["source_file"] for r in ok} == {"untimed/b.csv"}
     assert len(ok) == 2
+
+
+def test_first_arrivals_table_with_many_copies(spark):
+    from touchline.streaming.dedup import first_arrivals_table
+
+    # Made-up feed rows: one match arriving 25,000 times, newest file first.
+    base = datetime.datetime(2025, 8, 1)
+    rows = [("E1", "01/08/2025", "A", "B", "1", " 0 ", f"f{i}", base + datetime.timedelta(minutes=25000 - i))
+            for i in range(25000)]
+    df = spark.createDataFrame(
+        rows, "Div string, Date string, HomeTeam string, AwayTeam string, FTHG string, FTAG string, "
+              "source_file string, arrived_at timestamp_ntz")
+    out = first_arrivals_table(df).collect()
+    assert len(out) == 1
+    assert out[0]["source_file"] == "f24999" and out[0]["FTAG"] == 0

@@ -28,8 +28,8 @@ _OUT_SCHEMA = (
 def first_arrivals(feed_rows: DataFrame) -> DataFrame:
     """One row per match key (all four parts non-NULL): its first arrival.
 
-    Works on a stream (append output) or a batch.  Goals are typed with
-    ``num`` after the stateful step.
+    For streams (append output); ``first_arrivals_table`` is the batch
+    counterpart.  Goals are typed with ``num`` after the stateful step.
     """
     # Defined here so it ships to Python workers with the query.
     def _first_arrival(key, batches, state):
@@ -67,3 +67,20 @@ def first_arrivals(feed_rows: DataFrame) -> DataFrame:
         *KEY, num("FTHG").alias("FTHG"), num("FTAG").alias("FTAG"), "source_file",
         F.expr(f"timestampadd(MICROSECOND, arrived_us, {_EPOCH})").alias("arrived_at"),
     )
+
+
+def first_arrivals_table(feed_rows: DataFrame) -> DataFrame:
+    """Batch counterpart of ``first_arrivals`` over landed feed rows.
+
+    A plain aggregation (``min_by`` per key) that combines map-side, so a
+    match with very many copies costs one partial row per task.
+    """
+    complete = F.lit(True)
+    for c in KEY:
+        complete = complete & F.col(c).isNotNull()
+    first = feed_rows.where(complete).groupBy(*KEY).agg(
+        F.min_by(F.struct("FTHG", "FTAG", "source_file", "arrived_at"), F.col("arrived_at")).alias("v")
+    )
+    return first.select(
+        *KEY, num("v.FTHG").alias("FTHG"), num("v.FTAG").alias("FTAG"), "v.source_file", "v.arrived_at"
+    )
