@@ -178,3 +178,19 @@ def test_first_arrivals_table_with_many_copies(spark):
     out = first_arrivals_table(df).collect()
     assert len(out) == 1
     assert out[0]["source_file"] == "f24999" and out[0]["FTAG"] == 0
+
+
+def test_stream_dedup_with_copies_across_arrow_batches(spark, tmp_path):
+    # Made-up feed: the same match in three files of 5,000 copies each;
+    # the group spans more than one Arrow batch.
+    root = tmp_path / "landing"
+    copies = [_row(UNTIMED_LAYOUT, **match("E1", "01/08/2025", "A", "B", "1", "0", "1", "0"))] * 5000
+    for name, hour in (("x.csv", 12), ("y.csv", 9), ("z.csv", 15)):
+        _land(str(root / "untimed"), name, UNTIMED_LAYOUT, copies, datetime.datetime(2025, 8, 1, hour, 0))
+    _land(str(root / "timed"), "t.csv", TIMED_LAYOUT, [], datetime.datetime(2025, 8, 1, 8, 0))
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    pipelines.start_feed_dedup(
+        spark, str(root / "timed"), str(root / "untimed"), out, ck, available_now=True
+    ).awaitTermination(300)
+    rows = spark.read.parquet(out).collect()
+    assert len(rows) == 1 and rows[0]["source_file"] == "untimed/y.csv"
