@@ -13,33 +13,40 @@ from pyspark.sql import functions as F
 from touchline.operators.lineage import cut_lineage
 
 
-def connected_components(spark: SparkSession, edges: DataFrame, max_iter: int = 1000) -> DataFrame:
-    """Label every node with the smallest node name in its component.
+def connected_components(spark: SparkSession, edges: DataFrame, max_iter: int = 200) -> DataFrame:
+    """Label every node with the smallest node in its component.
 
-    ``edges`` has string columns ``src`` and ``dst`` (undirected; NULLs are
-    not allowed).  Returns ``node, component``.  Iterations run until no
-    label changes, at most the component diameter.
+    ``edges`` has columns ``src`` and ``dst`` of one sortable type
+    (undirected; NULLs are not allowed).  Returns ``node, component``.  An
+    iteration takes the smallest label among a node's neighbours and then that
+    label's own label, so long chains close in few iterations.  Raises an
+    error if labels still change after ``max_iter`` iterations.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     links = cut_lineage(both.distinct(), spark, "cc-edges")
     labels = cut_lineage(
-        links.select(F.col("src").alias("node")).distinct().withColumn("component", F.col("node")),
+        links.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("least")).select(
+            "node", F.least("node", "least").alias("component")
+        ),
         spark, "cc-labels",
     )
     for _ in range(max_iter):
         offered = links.join(labels.select(F.col("node").alias("src"), "component"), "src").groupBy(
             F.col("dst").alias("node")
         ).agg(F.min("component").alias("offer"))
-        step = labels.join(offered, "node", "left").select(
-            "node",
-            F.least("component", F.coalesce("offer", "component")).alias("component"),
-            (F.col("offer") < F.col("component")).alias("changed"),
+        nearer = labels.join(offered, "node").select("node", "component", F.least("component", "offer").alias("nearer"))
+        jump = labels.select(F.col("node").alias("nearer"), F.col("component").alias("beyond"))
+        step = cut_lineage(
+            nearer.join(jump, "nearer").select(
+                "node", F.least("nearer", "beyond").alias("component"),
+                (F.least("nearer", "beyond") < F.col("component")).alias("changed"),
+            ),
+            spark, "cc-labels",
         )
-        step = cut_lineage(step, spark, "cc-labels")
         labels = step.select("node", "component")
-        if step.where(F.col("changed")).limit(1).count() == 0:
-            break
-    return labels
+        if step.where("changed").isEmpty():
+            return labels
+    raise RuntimeError(f"components still change after {max_iter} iterations")
 
 
 def pagerank(
