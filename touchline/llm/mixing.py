@@ -9,13 +9,13 @@ short ones are hardly lost or repeated.  Newton steps on the convex dual find
 the strengths, each step one aggregation over the histogram of sizes.
 """
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.llm.text import same_row, with_identity, word_count
 from touchline.operators.lineage import cut_lineage
 
-MICRO = 1_000_000
 SLICES = 64
 
 
@@ -96,16 +96,28 @@ def balance(histogram: DataFrame, targets: DataFrame, max_copies: int, tolerance
     raise RuntimeError(f"source weights did not converge in {max_steps} steps")
 
 
+def round_rates(sizes: pd.DataFrame, max_copies: int) -> pd.DataFrame:
+    """Copies to take of all documents of each size in one source; there are no
+    more rows than the longest document has words."""
+    sizes = sizes.sort_values("size", ascending=False)
+    owed, copies = 0.0, []
+    for size, n, rate in zip(sizes["size"], sizes["all"], sizes["rate"]):
+        owed += size * n * rate
+        copies.append(min(max(round(owed / size), 0), max_copies * n))
+        owed -= size * copies[-1]
+    return sizes[["source", "size", "all"]].assign(copies=copies)
+
+
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_copies: int = 3) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text``, ``source``):
     ``doc_id``, ``text_key``, ``size`` (words), ``source_size``, ``target``,
     ``copies`` and ``taken`` (``copies * size``).
 
-    Rates become copies by systematic rounding along each source's documents
-    in order of size: the copies so far never differ from the rates so far by
-    more than one, so a source's words come within about one document of its
-    target.  Rates are fixed-point numbers and ties are broken by hash, so
-    reruns agree.  Documents without words are never taken.
+    Rates become copies from the longest documents to the shortest, each size
+    making up for what rounding the longer ones left over, so a source's words
+    end within about its shortest document of the target.  Among documents of
+    one size a hash decides, so reruns agree.  Documents without words are
+    never taken.
     """
     spark = docs.sparkSession
     whole = with_identity(docs, "source")
@@ -121,13 +133,19 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_copie
         sizes.where("size > 0").groupBy("source", "size", "slice").agg(F.count("*").alias("n")), spark, "mix-cells"
     )
     strengths = balance(cells.groupBy("source", "size").agg(F.sum("n").alias("n")), targets, max_copies)
-    rated = cells.join(strengths, cells["source"].eqNullSafe(strengths["source"])).select(
-        cells["source"], "size", "slice", "n", "strength", (F.col("size") / (F.col("size") + F.col("mean_size"))).alias("x")
-    ).withColumn("rate", F.round(_rate(max_copies) * MICRO).cast("long"))
-    so_far = F.sum(F.col("n") * F.col("rate")).over(Window.partitionBy("source").orderBy("size", "slice"))
-    drawn = rated.withColumn("to", so_far).select(
-        "source", "size", "slice", "n",
-        F.expr(f"(to + {MICRO // 2}) div {MICRO} - (to - n * rate + {MICRO // 2}) div {MICRO}").alias("drawn"),
+    by_size = cells.groupBy("source", "size").agg(F.sum("n").alias("all"))
+    rated = by_size.join(strengths, by_size["source"].eqNullSafe(strengths["source"])).select(
+        by_size["source"], "size", "all", "strength", (F.col("size") / (F.col("size") + F.col("mean_size"))).alias("x")
+    ).withColumn("rate", F.round(_rate(max_copies), 6))
+    drawn = rated.select("source", "size", "all", "rate").groupBy("source").applyInPandas(
+        lambda group: round_rates(group, max_copies), "source string, size long, all long, copies long"
+    )
+    # A size's copies are dealt to its slices in proportion to their documents.
+    so_far = F.sum("n").over(Window.partitionBy("source", "size").orderBy("slice"))
+    sliced = cells.withColumn("to", so_far)
+    drawn = sliced.join(drawn, sliced["source"].eqNullSafe(drawn["source"]) & (sliced["size"] == drawn["size"])).select(
+        sliced["source"], sliced["size"], "slice", "n",
+        F.expr("copies * to div all - copies * (to - n) div all").alias("drawn"),
     )
     ranked = sizes.withColumn(
         "place", F.row_number().over(Window.partitionBy("source", "size", "slice").orderBy("draw", "doc_id"))
