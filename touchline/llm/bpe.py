@@ -8,6 +8,7 @@ two new neighbour pairs in a hash table and closes the gap.
 
 import base64
 import hashlib
+from collections.abc import Iterable
 
 import numpy as np
 import regex
@@ -75,16 +76,27 @@ class ByteBPE:
         self.pairs = PairTable(*np.array(pairs, np.int64).reshape(-1, 3).T)
         self.known: dict[str, bytes] = {}
 
-    def encode_batch(self, texts: list[str], most_known: int = 400_000):
-        """Ids of each text as little-endian unsigned 32-bit integers."""
+    def encode_batch(self, texts: Iterable[str], at_once: int = 4_000_000, most_known: int = 400_000):
+        """Ids of each text as little-endian unsigned 32-bit integers.
+
+        Texts of about ``at_once`` characters are cut up together, so that
+        their new pieces fill large matrices."""
+        held, size = [], 0
         for text in texts:
-            pieces = self.pattern.findall(text)
-            new = {p for p in pieces if p not in self.known}
-            if new:
-                if len(self.known) > most_known:
-                    self.known, new = {}, set(pieces)
-                self.known.update(self.encode_pieces(new))
-            yield b"".join(map(self.known.__getitem__, pieces))
+            held.append(self.pattern.findall(text))
+            size += len(text)
+            if size >= at_once:
+                yield from self._encode_cut(held, most_known)
+                held, size = [], 0
+        yield from self._encode_cut(held, most_known)
+
+    def _encode_cut(self, texts: list[list[str]], most_known: int):
+        pieces = set().union(*texts)
+        if len(self.known) > most_known:
+            self.known = {}
+        self.known.update(self.encode_pieces(pieces - self.known.keys()))
+        for cut in texts:
+            yield b"".join(map(self.known.__getitem__, cut))
 
     def encode_pieces(self, pieces: set[str]) -> dict[str, bytes]:
         out, buckets = {}, {}
@@ -193,7 +205,7 @@ def encode_documents(docs: DataFrame, rank_file: str, with_ids: bool = True) ->
 
     def rows_of(batch):
         bpe = _encoder(key, shared.value)
-        texts = (t or "" for t in batch.column(1).to_pylist())
+        texts = [t or "" for t in batch.column(1).to_pylist()]
         for doc_id, ids in zip(batch.column(0).to_pylist(), bpe.encode_batch(texts)):
             yield (
                 doc_id, len(ids) // 4, ids if with_ids else None,
