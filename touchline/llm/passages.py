@@ -19,6 +19,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.llm.bitmap import bitmap_of, may_hold
 from touchline.llm.fmindex import FMIndex
 from touchline.llm.hashing import grams, word_hashes
 from touchline.llm.text import map_partition, map_rows, same_row, utf8, with_identity
@@ -51,16 +52,10 @@ def _shared_anchors(docs: DataFrame, window: int, bits: int) -> np.ndarray:
 
     held = map_rows(docs.select("order", "text"), rows_of, "anchor long, order long")
     shared = held.groupBy("anchor").agg(F.min("order").alias("first"), F.max("order").alias("last")).where("first < last")
-    place = F.col("anchor").bitwiseAND((1 << bits) - 1)
-    words = shared.groupBy(F.shiftright(place, 6).alias("word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(anchor & 63 as int))")).alias("set")
-    ).toArrow()
-    bitmap = np.zeros(1 << (bits - 6), np.int64)
-    bitmap[words.column("word").to_numpy()] = words.column("set").to_numpy()
-    return bitmap
+    return bitmap_of(shared.select("anchor"), bits)
 
 
-def _segment_rows(docs: DataFrame, window: int, bits: int, bitmap: np.ndarray) -> DataFrame:
+def _segment_rows(docs: DataFrame, window: int, bitmap: np.ndarray) -> DataFrame:
     """The segments of shared anchors.  ``words`` holds 32-bit word hashes and
     is left out where the task has met the same segment before."""
     shared = docs.sparkSession.sparkContext.broadcast(bitmap)
@@ -71,8 +66,7 @@ def _segment_rows(docs: DataFrame, window: int, bits: int, bitmap: np.ndarray) -
             for doc_id, text_key, order, text in zip(*(batch.column(i).to_pylist() for i in range(3)), utf8(batch.column(3))):
                 hashes = word_hashes(text.split())
                 anchors, first, count = segments(hashes, window)
-                place = anchors & ((1 << bits) - 1)
-                hits = np.flatnonzero(shared.value[place >> 6] >> (place & 63) & 1)
+                hits = np.flatnonzero(may_hold(shared.value, anchors))
                 for anchor, at, n in zip(anchors[hits].tolist(), first[hits].tolist(), count[hits].tolist()):
                     part = hashes[at : at + n + window - 1]
                     content = int(grams(part, len(part))[0].astype(np.int64))
@@ -150,7 +144,7 @@ def repeated_passages(docs: DataFrame, window: int = 50, bits: int = 26, shard_w
     """
     spark = docs.sparkSession
     whole = with_identity(docs).withColumn("order", F.coalesce("doc_id", F.lit(NO_ID)))
-    rows = cut_lineage(_segment_rows(whole, window, bits, _shared_anchors(whole, window, bits)), spark, "passage-segments")
+    rows = cut_lineage(_segment_rows(whole, window, _shared_anchors(whole, window, bits)), spark, "passage-segments")
     found = map_partition(
         rows.select("anchor", "content", "order", "words").repartition("anchor").sortWithinPartitions("anchor", "content"),
         _search_shards(window, shard_words), "anchor long, content long, first array<long>",

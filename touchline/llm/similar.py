@@ -5,8 +5,8 @@ documents.  Two documents can only reach the threshold if they share one of
 their rarest tokens, so the matrix holds only each document's leading tokens
 in an order from rare to frequent.
 
-1. Documents that share many leading tokens with the first holder of those
-   tokens are compared with it; what links becomes a group.  A crowd of
+1. Documents that share many leading tokens with the first or the last
+   holder of those tokens are compared with it; what links becomes a group.  A crowd of
    copies collapses into one group here, without comparing all its pairs.
 2. For each document, the tokens missing in a group's union bound its overlap
    with any member.  Only groups that can still qualify are opened, and the
@@ -15,19 +15,22 @@ in an order from rare to frequent.
 Links found in both steps join documents into components.
 """
 
+import zlib
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.llm.bitmap import bitmap_of, may_hold
 from touchline.llm.hashing import grams, word_hashes
 from touchline.llm.text import map_partition, same_row, utf8, with_identity
 from touchline.operators.graph import connected_components
 from touchline.operators.lineage import cut_lineage
 
-CELLS = 1 << 20
+CELLS = 1 << 22
 RANK_BITS = 48
 
 
@@ -82,30 +85,32 @@ def token_ranks(sets: DataFrame) -> np.ndarray:
     slices = 64
 
     def count(batches):
-        cells = np.zeros(CELLS, np.int64)
+        cells = np.zeros(CELLS, np.int32)
         for batch in batches:
             for i in range(0, len(batch), 1000):
                 tokens = _unpack(b"".join(batch.column(0).slice(i, 1000).to_pylist()))
-                cells += np.bincount(tokens % CELLS, minlength=CELLS)
-        yield from ((i, part.tobytes()) for i, part in enumerate(np.split(cells, slices)))
+                held, times = np.unique(tokens % CELLS, return_counts=True)
+                cells[held] += times.astype(np.int32)
+        yield from ((i, zlib.compress(part.tobytes(), 1)) for i, part in enumerate(np.split(cells, slices)))
 
     def add(batches):
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
             for i, part in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                totals[i] = totals.get(i, 0) + np.frombuffer(part, np.int64)
+                totals[i] = totals.get(i, 0) + np.frombuffer(zlib.decompress(part), np.int32).astype(np.int64)
         yield from ((i, part.tobytes()) for i, part in totals.items())
 
     schema = "slice int, counts binary"
     parts = map_partition(map_partition(sets, count, schema).repartition("slice"), add, schema).collect()
     counts = np.concatenate([np.frombuffer(p.counts, np.int64) for p in sorted(parts)] or [np.zeros(CELLS, np.int64)])
-    return (256 * np.log2(counts + 1.0)).astype(np.uint64)
+    return (256 * np.log2(counts + 1.0)).astype(np.uint16)
 
 
 def _leading_tokens(sets: DataFrame, ranks: np.ndarray, percent: int) -> DataFrame:
     """A row per document and leading token: ``token`` (rank and hash),
     ``content``, ``place`` among the document's tokens, ``n`` tokens in all,
-    and ``full_below``: all its tokens of a lower rank are leading ones."""
+    ``full_below``: all its tokens of a lower rank are leading ones, and
+    ``n_below``, the number of those."""
     shared = sets.sparkSession.sparkContext.broadcast(ranks)
 
     def rows_of(batches):
@@ -114,14 +119,15 @@ def _leading_tokens(sets: DataFrame, ranks: np.ndarray, percent: int) -> DataFra
                 tokens = _unpack(packed)
                 n = len(tokens)
                 lead = n - -(-percent * n // 100) + 1
-                tokens = tokens | shared.value[tokens % CELLS] << np.uint64(RANK_BITS)
+                tokens = tokens | shared.value[tokens % CELLS].astype(np.uint64) << np.uint64(RANK_BITS)
                 if lead < n:
                     tokens = np.partition(tokens, lead - 1)[:lead]
                 tokens = np.sort(tokens)
                 full_below = int(tokens[-1] >> np.uint64(RANK_BITS))
-                yield from ((t, content, i, n, full_below) for i, t in enumerate(tokens.astype(np.int64).tolist()))
+                n_below = int(np.searchsorted(tokens, np.uint64(full_below << RANK_BITS)))
+                yield from ((t, content, i, n, full_below, n_below) for i, t in enumerate(tokens.astype(np.int64).tolist()))
 
-    return map_partition(sets, rows_of, "token long, content long, place int, n int, full_below int")
+    return map_partition(sets, rows_of, "token long, content long, place int, n int, full_below int, n_below int")
 
 
 def _compare(percent: int):
@@ -164,13 +170,37 @@ def _verified(sets: DataFrame, queries: DataFrame, members: DataFrame, percent:
         "group", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), F.lit(True).alias("is_query"), "content"
     )
     wanted = cut_lineage(part.unionByName(asked), sets.sparkSession, "similar-wanted")
-    needed = sets.join(wanted.select("content").distinct(), "content").groupBy("content").agg(F.first("tokens").alias("tokens"))
-    rows = wanted.join(needed, "content").select("group", "block", "is_query", "content", "tokens")
+    shared = sets.sparkSession.sparkContext.broadcast(bitmap_of(wanted.select("content"), 26))
+
+    def needed(batches):
+        # Most documents have no counterpart: their sets stay where they are.
+        for batch in batches:
+            yield batch.filter(pa.array(may_hold(shared.value, batch.column(0).to_numpy())))
+
+    one_each = sets.mapInArrow(needed, sets.schema).dropDuplicates(["content"])
+    rows = wanted.join(one_each, "content").select("group", "block", "is_query", "content", "tokens")
     return map_partition(
         rows.repartition("group", "block").sortWithinPartitions("group", "block", "is_query"), _compare(percent), "src long, dst long"
     )
 
 
+def _seen_tokens() -> tuple[Column, Column]:
+    """Of the tokens that the whole group would have as leading ones: how many
+    a document shares with the group, and up to which place it was compared."""
+    known = F.shiftright("token", RANK_BITS) < F.least("full_below", "known_below")
+    return F.count_if(known).alias("common"), F.coalesce(F.max(F.when(known, F.col("place"))) + 1, F.lit(0)).alias("reach")
+
+
+def _may_qualify(percent: int) -> Column:
+    """Whether a document's overlap with a member can still reach the
+    threshold: no member holds the compared tokens that the group lacks, and a
+    partner has at least ``percent`` of the document's size."""
+    compared = F.when(F.col("full_below") <= F.col("known_below"), F.col("n_below")).otherwise(F.col("reach"))
+    most = F.col("n") - (F.greatest(compared, "reach") - F.col("common"))
+    partner = F.greatest(F.col("least_n"), percent * F.col("n") / 100)
+    return (100 + percent) * most >= percent * (F.col("n") + partner)
+
+
 def similar_groups(docs: DataFrame, percent: int = 75, size: int = 5) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text``): ``doc_id``,
     ``text_key``, ``n_shingles``, ``component_id`` and ``is_first``, true for
@@ -188,13 +218,14 @@ def similar_groups(docs: DataFrame, percent: int = 75, size: int = 5) -> DataFra
     holders = Window.partitionBy("token")
     shared = cut_lineage(
         leading.withColumn("first", F.min("content").over(holders)).withColumn("last", F.max("content").over(holders))
-        .where("first < last").drop("last").dropDuplicates(["token", "content"]),
+        .where("first < last").dropDuplicates(["token", "content"]),
         spark, "similar-shared",
     )
     lead = F.expr(f"n - ceil({percent} * n / 100) + 1")
     stars = (
-        shared.where("content != first").groupBy("first", "content", "n").agg(F.count("*").alias("common"))
-        .where(4 * F.col("common") >= lead).select("content", F.col("first").alias("group"))
+        shared.select("content", "n", F.explode(F.array("first", "last")).alias("group")).where("content != group")
+        .groupBy("group", "content", "n").agg(F.count("*").alias("common"))
+        .where(6 * F.col("common") >= lead).select("content", "group")
     )
     stars = cut_lineage(stars, spark, "similar-stars")
     hubs = stars.select(F.col("group").alias("content"), "group").distinct()
@@ -203,15 +234,25 @@ def similar_groups(docs: DataFrame, percent: int = 75, size: int = 5) -> DataFra
 
     rows = shared.join(groups, "content", "left").withColumn("group", F.coalesce("group", "content"))
     rows = cut_lineage(rows, spark, "similar-rows")
-    matrix = rows.select("token", "group").distinct().join(
-        rows.groupBy("group").agg(F.min("full_below").alias("known_below")), "group"
+    groups = cut_lineage(
+        rows.groupBy("group").agg(
+            F.min("full_below").alias("known_below"), F.min("n").alias("least_n"), F.max("n").alias("most_n"),
+            F.count_distinct("content").alias("members"),
+        ),
+        spark, "similar-groups",
+    )
+    matrix = rows.select("token", "group").distinct().join(groups, "group")
+    asking = rows.withColumnRenamed("group", "own").join(
+        groups.select(F.col("group").alias("own"), F.col("known_below").alias("own_below"), F.col("members").alias("own_members")), "own"
+    )
+    # The smaller of two groups asks the other; of equal ones, the one whose leading tokens end earlier.
+    met = asking.join(matrix, "token").where(
+        (F.struct("own_members", "own_below", "own") < F.struct("members", "known_below", "group"))
+        & (100 * F.col("most_n") >= percent * F.col("n")) & (100 * F.col("n") >= percent * F.col("least_n"))
     )
-    met = rows.withColumnRenamed("group", "own").join(matrix, "token").where("group < own")
-    known: Column = F.shiftright("token", RANK_BITS) < F.col("known_below")
-    missing = F.coalesce(F.max(F.when(known, F.col("place"))) + 1, F.lit(0)) - F.count_if(known)
     queries = cut_lineage(
-        met.groupBy("content", "group", "n").agg(missing.alias("missing"))
-        .where(100 * (F.col("n") - F.col("missing")) >= percent * F.col("n")).select("content", "group"),
+        met.groupBy("content", "group", "n", "n_below", "full_below", "known_below", "least_n")
+        .agg(*_seen_tokens()).where(_may_qualify(percent)).select("content", "group"),
         spark, "similar-queries",
     )
     members = rows.select("content", "group").distinct().join(queries.select("group").distinct(), "group", "left_semi")
