@@ -27,6 +27,8 @@ PATTERNS = (
 )
 NUMBER = 4
 OCTET = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{0,2})"
+# What precedes a number that is the rest of an international phone number.
+REST_OF_PHONE = r"\+[0-9][\x20().0-9-]*$"
 IS_IP = rf"^{OCTET}(?:\.{OCTET}){{3}}$"
 
 
@@ -75,7 +77,7 @@ def _is_valid() -> Column:
         .when(F.col("kind") == 1, F.col("value").rlike(IS_IP))
         .when(F.col("kind") == 2, n.between(14, 19) & passes_luhn(digits))
         .when(F.col("kind") == 3, n.between(10, 15))
-        .otherwise(F.col("value").isNotNull())
+        .otherwise(F.col("value").isNotNull() & ~F.col("before").rlike(REST_OF_PHONE))
     )
 
 

@@ -57,7 +57,8 @@ def line_fails(line: bytes, rules: QualityRules) -> bool:
     if len(words) > rules.boilerplate_words:
         return False
     low = line.lower()
-    if 2 <= len(words) <= rules.menu_words and all(w.strip(b"|>.:-") in NAVIGATION for w in low.split()):
+    items = [w for w in (x.strip(b"|>.:-") for x in low.split()) if w]
+    if 2 <= len(items) <= rules.menu_words and all(w in NAVIGATION for w in items):
         return True
     return any(p in low for p in BOILERPLATE)
 
