@@ -63,7 +63,8 @@ def pagerank(
     out-links in proportion to their weights; nodes without out-links
     (dangling nodes) spread their score over all nodes, as does the
     teleport share ``1 - damping``.  Scores sum to 1.  Iterates until the
-    L1 change falls below ``tol``.
+    L1 change falls below ``tol`` and raises an error if that takes more than
+    ``max_iter`` iterations.
 
     Every node has a marker self-link, so one join of the link table with
     the scores carries both the flow and each node's own row: an iteration
@@ -124,6 +125,8 @@ def pagerank(
         ranks = step.select("node", "score")
         if change is None or change < tol:
             break
+    else:
+        raise RuntimeError(f"scores still change after {max_iter} iterations")
     result = cut_lineage(ranks, spark, "pr-result")
     for c in cached:
         c.unpersist()

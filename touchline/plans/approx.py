@@ -28,7 +28,7 @@ def approx_goal_quantiles(matches: DataFrame, accuracy: int = 10000) -> DataFram
     ``percentile_approx`` keeps a bounded quantile summary per group; its
     rank error is at most n / ``accuracy``.
     """
-    total = F.col("FTHG") + F.col("FTAG")
+    total = F.col("FTHG").cast("bigint") + F.col("FTAG")
     rows = matches.where(F.col("Div").isNotNull()).select("Div", total.alias("t")).where(F.col("t").isNotNull())
     q = rows.groupBy("Div").agg(F.percentile_approx("t", [0.5, 0.9, 0.99], accuracy).alias("q"))
     return q.select(
@@ -58,9 +58,12 @@ def match_sample(raw: DataFrame, fraction: float = 0.01, seed: int = 20240801) -
     """A Bernoulli sample keeping each row with probability ``fraction``.
 
     Every division (NULL included) is sampled at the same rate, so each
-    stratum keeps about ``fraction`` of its rows; a fixed ``seed`` gives the
-    same sample on the same input.  Values are returned as text.
+    stratum keeps about ``fraction`` of its rows.  A hash of ``seed`` and the
+    row's place (file name and row number, so ``raw`` is read from Parquet)
+    decides, so the same input gives the same sample however it is split.
+    Values are returned as text.
     """
-    return raw.sample(withReplacement=False, fraction=fraction, seed=seed).select(
+    draw = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"), F.lit(1 << 30))
+    return raw.where(draw < int(fraction * (1 << 30))).select(
         "Div", "Date", "HomeTeam", "AwayTeam", "FTHG", "FTAG"
     )

@@ -259,13 +259,13 @@ REFEREE_DISCIPLINE_SQL = (
 
 def referee_home_win_share(matches: DataFrame) -> DataFrame:
     """Per referee: matches with a readable score, the share won at home,
-    and how far that share sits from the share over all such matches.
+    and how far that share sits from the share over all such matches, those
+    without a named referee included.
 
     The overall share is a window over the per-referee table (one row per
     referee), not a second pass over the matches.
     """
-    rows = _scored(matches).where(F.col("Referee").isNotNull())
-    per_ref = rows.groupBy("Referee").agg(
+    per_ref = _scored(matches).groupBy("Referee").agg(
         F.count(F.lit(1)).alias("matches"),
         F.count_if(F.col("FTHG") > F.col("FTAG")).alias("home_wins"),
     )
@@ -274,12 +274,12 @@ def referee_home_win_share(matches: DataFrame) -> DataFrame:
     share = F.col("home_wins") / F.col("matches")
     return per_ref.select(
         "Referee", "matches", share.alias("home_win_share"), (share - overall).alias("above_overall")
-    )
+    ).where(F.col("Referee").isNotNull())
 
 
 REFEREE_HOME_WIN_SHARE_SQL = (
     f"{_TYPED}, r AS (SELECT Referee, count(*) AS matches, count(*) FILTER (WHERE FTHG > FTAG) AS home_wins "
-    f"FROM typed WHERE {_SCORED} AND Referee IS NOT NULL GROUP BY Referee) "
-    "SELECT Referee, matches, home_wins / matches AS home_win_share, "
-    "home_wins / matches - sum(home_wins) OVER () / sum(matches) OVER () AS above_overall FROM r"
+    f"FROM typed WHERE {_SCORED} GROUP BY Referee) "
+    "SELECT * FROM (SELECT Referee, matches, home_wins / matches AS home_win_share, "
+    "home_wins / matches - sum(home_wins) OVER () / sum(matches) OVER () AS above_overall FROM r) WHERE Referee IS NOT NULL"
 )

@@ -110,7 +110,7 @@ def total_goals_prediction(
     rows = _stat_rows(matches)
     train = rows.where(
         (F.col("season") < predict_season) & F.col("FTHG").isNotNull() & F.col("FTAG").isNotNull()
-    ).withColumn("label", (F.col("FTHG") + F.col("FTAG")).cast("double"))
+    ).withColumn("label", F.col("FTHG").cast("double") + F.col("FTAG"))
     optional = [c for c in STAT_COLUMNS if c not in ("HS", "AS", "HST", "AST")]
     imputer = Imputer(inputCols=optional, outputCols=[f"{c}_i" for c in optional], strategy="mean")
     assembler = VectorAssembler(
@@ -167,11 +167,11 @@ def poisson_team_strength(matches: DataFrame, reg: float = 1e-3) -> DataFrame:
 
 
 def _strength_table(spark: SparkSession, teams, coef, k, intercept) -> DataFrame:
-    # One-hot with dropLast: the last team by name is the baseline (0).
-    # The defence block has one slot per team plus one for unseen names.
-    att = list(coef[: k - 1]) + [0.0]
-    d = list(coef[k - 1: 2 * k - 1])
-    d = d + [0.0] * (k - len(d))
+    # With unseen names kept, the encoder drops the slot for those, not a team:
+    # k attack slots, then k defence slots and one for names without an index.
+    if len(coef) != 2 * k + 2:
+        raise ValueError(f"expected {2 * k + 2} coefficients for {k} teams, found {len(coef)}")
+    att, d = coef[:k], coef[k : 2 * k]
     home = float(coef[-1])
     rows = [(t, float(att[i]), float(d[i])) for i, t in enumerate(teams)]
     df = spark.createDataFrame(rows, "team string, attack_log double, defence_log double")

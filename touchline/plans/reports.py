@@ -152,10 +152,10 @@ def team_matches_won_by_visitor(matches: DataFrame, team: str = "Reading") -> Da
     home and away appears twice.  It is computed in one scan: each matching
     row is repeated once per side the team plays in it.
     """
-    copies = (F.col("HomeTeam") == team).cast("int") + (F.col("AwayTeam") == team).cast("int")
+    plays = [F.coalesce(F.col(side) == team, F.lit(False)).cast("int") for side in ("HomeTeam", "AwayTeam")]
     return (
         matches.where((F.col("FTHG") < F.col("FTAG")) & ((F.col("HomeTeam") == team) | (F.col("AwayTeam") == team)))
-        .select(*_LOSS_COLUMNS, F.explode(F.array_repeat(F.lit(1), F.coalesce(copies, F.lit(0)))).alias("_copy"))
+        .select(*_LOSS_COLUMNS, F.explode(F.array_repeat(F.lit(1), plays[0] + plays[1])).alias("_copy"))
         .drop("_copy")
     )
 
@@ -214,10 +214,27 @@ def result_pivot_dynamic(matches: DataFrame) -> DataFrame:
 
     The long form is aggregated first, so discovering the pivot values and
     pivoting both run over at most one row per (team, result) pair.  A NULL
-    result gets the column ``null``; absent cells are NULL.
+    result gets the column ``null``, which counts its rows; absent cells are
+    NULL.  Columns stand in order of their values.  Tables take no two column
+    names that differ only in case, so a value whose name is taken already
+    gets ``_2``, ``_3`` and so on behind it: ``A`` and ``a`` become ``A`` and
+    ``a_2``.
     """
     counts = matches.groupBy("HomeTeam", "FTR").agg(F.count(F.lit(1)).alias("n"))
-    return counts.groupBy("HomeTeam").pivot("FTR").agg(F.sum("n"))
+    wide = counts.groupBy("HomeTeam").pivot("FTR").agg(F.sum("n"))
+    return wide.toDF(*_distinct_names(wide.columns))
+
+
+def _distinct_names(names: list[str]) -> list[str]:
+    taken, out = set(), []
+    for name in names:
+        unique, n = name, 1
+        while unique.lower() in taken:
+            n += 1
+            unique = f"{name}_{n}"
+        taken.add(unique.lower())
+        out.append(unique)
+    return out
 
 
 def goal_bands(matches: DataFrame, null_label: str | None = "amazing") -> DataFrame:

@@ -157,7 +157,7 @@ def over_2_5_by_team(matches: DataFrame) -> DataFrame:
     s = scored_sides(matches)
     return s.groupBy("team").agg(
         F.count(F.lit(1)).alias("matches"),
-        F.count_if(F.col("gf") + F.col("ga") >= 3).alias("over_matches"),
+        F.count_if(F.col("gf").cast("bigint") + F.col("ga") >= 3).alias("over_matches"),
     ).withColumn("over_share", F.col("over_matches") / F.col("matches"))
 
 

@@ -32,20 +32,22 @@ def read_feed_stream(
     layout: list,
     source_prefix: str | None = None,
     max_files_per_trigger: int | None = None,
-    max_file_age: str | None = None,
+    max_file_age: str = "36500d",
 ) -> DataFrame:
     """Stream the CSV files landing in ``folder``, bound by position to ``layout``.
 
     Every field stays text.  ``source_file`` is ``<source_prefix>/<file name>``
     (the prefix defaults to the folder's own name) and ``arrived_at`` the
     file's landing time.  Each file is read once, whole, in one micro-batch.
+
+    Files may land with old time stamps (moved, restored or synced ones), so
+    none is passed over for its age; ``max_file_age`` can set a limit.
     """
     prefix = source_prefix if source_prefix is not None else posixpath.basename(folder.rstrip("/"))
     reader = spark.readStream.schema(text_schema(layout)).options(**CSV_OPTIONS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if max_file_age:
-        reader = reader.option("maxFileAge", max_file_age)
+    reader = reader.option("maxFileAge", max_file_age)
     stream = reader.csv(folder)
     return stream.select(
         *layout,
