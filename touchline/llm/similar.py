@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm.bitmap import bitmap_of, may_hold
 from touchline.llm.hashing import grams, word_hashes
-from touchline.llm.text import map_partition, same_row, utf8, with_identity
+from touchline.llm.text import map_partition, utf8, with_identity
 from touchline.operators.graph import connected_components
 from touchline.operators.lineage import cut_lineage
 
@@ -275,6 +275,8 @@ def similar_groups(docs: DataFrame, percent: int = 75, size: int = 5) -> DataFra
 def keep_first(docs: DataFrame, percent: int = 75, size: int = 5) -> DataFrame:
     """The rows of ``docs``, all columns, that come first in their component;
     exact repeats of a row are one row."""
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_key"))
-    first = similar_groups(docs, percent, size).where("is_first").select("doc_id", "text_key")
-    return rows.join(first, same_row(rows, first), "left_semi").dropDuplicates(["doc_id", "text_key"]).select("row.*")
+    key = F.xxhash64("doc_id", "text_key").alias("key")
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_key")).select("*", key)
+    first = similar_groups(docs, percent, size).where("is_first").select(key)
+    # Join and de-duplication go by one key, so the texts move once.
+    return rows.join(first, "key", "left_semi").dropDuplicates(["key", "doc_id", "text_key"]).select("row.*")
