@@ -184,6 +184,19 @@ def _verified(sets: DataFrame, queries: DataFrame, members: DataFrame, percent:
     )
 
 
+def _with_slack(shared: DataFrame, percent: int) -> DataFrame:
+    """Add ``slack``: ``percent`` times the size of the largest document that
+    can link with this one if they have this token in common.
+
+    What two documents share below a common leading token are leading tokens
+    of both, so only tokens that someone else has as well count there.  This
+    keeps apart short documents that share a passage and little else.
+    """
+    below = F.row_number().over(Window.partitionBy("content").orderBy("token")) - 1
+    most = below + F.col("n") - F.col("place")
+    return shared.withColumn("slack", (100 + percent) * most.cast("long") - percent * F.col("n"))
+
+
 def _seen_tokens() -> tuple[Column, Column]:
     """Of the tokens that the whole group would have as leading ones: how many
     a document shares with the group, and up to which place it was compared."""
@@ -232,7 +245,7 @@ def similar_groups(docs: DataFrame, percent: int = 75, size: int = 5) -> DataFra
     links = cut_lineage(_verified(sets, stars, hubs, percent), spark, "similar-links")
     groups = connected_components(spark, links).select(F.col("node").alias("content"), F.col("component").alias("group"))
 
-    rows = shared.join(groups, "content", "left").withColumn("group", F.coalesce("group", "content"))
+    rows = _with_slack(shared, percent).join(groups, "content", "left").withColumn("group", F.coalesce("group", "content"))
     rows = cut_lineage(rows, spark, "similar-rows")
     groups = cut_lineage(
         rows.groupBy("group").agg(
@@ -241,7 +254,7 @@ def similar_groups(docs: DataFrame, percent: int = 75, size: int = 5) -> DataFra
         ),
         spark, "similar-groups",
     )
-    matrix = rows.select("token", "group").distinct().join(groups, "group")
+    matrix = rows.groupBy("token", "group").agg(F.max("slack").alias("group_slack")).join(groups, "group")
     asking = rows.withColumnRenamed("group", "own").join(
         groups.select(F.col("group").alias("own"), F.col("known_below").alias("own_below"), F.col("members").alias("own_members")), "own"
     )
@@ -249,6 +262,7 @@ def similar_groups(docs: DataFrame, percent: int = 75, size: int = 5) -> DataFra
     met = asking.join(matrix, "token").where(
         (F.struct("own_members", "own_below", "own") < F.struct("members", "known_below", "group"))
         & (100 * F.col("most_n") >= percent * F.col("n")) & (100 * F.col("n") >= percent * F.col("least_n"))
+        & (F.col("slack") >= percent * F.col("least_n")) & (F.col("group_slack") >= percent * F.col("n"))
     )
     queries = cut_lineage(
         met.groupBy("content", "group", "n", "n_below", "full_below", "known_below", "least_n")
