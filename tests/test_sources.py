@@ -24,3 +24,17 @@ def test_read_season_csv(spark, tmp_path):
     assert rows[1]["FTHG"] is None
     typed = sorted(season_ingest(raw).collect(), key=lambda r: r["Date"])
     assert typed[0]["FTAG"] == 4 and typed[0]["AS"] == 15
+
+
+def test_files_bind_by_their_own_headers(spark, tmp_path):
+    # Made-up lines: the second file has another order and no referee.
+    (tmp_path / "a 1.csv").write_text("Div,HomeTeam,AwayTeam,Referee,HS\nE1,Reading,Burnley,A Ref,5\n", encoding="utf-8")
+    (tmp_path / "b.csv").write_text("HomeTeam,Div,AwayTeam,HS\nAlder,E2,Birch,7\n", encoding="utf-8")
+    (tmp_path / "c.csv").write_text("Div,HomeTeam,AwayTeam,Referee,HS\nE3,Cedar,Elm,B Ref,9\n", encoding="utf-8")
+    for path in (tmp_path, tmp_path / "*.csv"):
+        raw = read_season_csv(spark, str(path))
+        assert raw.columns == SEASON_COLUMNS
+        got = {tuple(r) for r in raw.select("Div", "HomeTeam", "AwayTeam", "Referee", "HS").collect()}
+        assert got == {
+            ("E1", "Reading", "Burnley", "A Ref", "5"), ("E2", "Alder", "Birch", None, "7"), ("E3", "Cedar", "Elm", "B Ref", "9")
+        }

@@ -9,7 +9,7 @@ column-pruned by Catalyst, so a job reads only the fields it uses.
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.plans import divisions as divs
-from touchline.plans import approx, feeds, graphs, models, odds, quality, reports, teams
+from touchline.plans import approx, feeds, graphs, models, odds, persist, quality, reports, teams
 from touchline.operators.lineage import scratch_dir
 from touchline.sources.season import read_table, season_ingest
 
@@ -29,7 +29,10 @@ def divisions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def season_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
-    return typed_season(spark, folder)
+    """The typed match table, written under the checkpoint folder."""
+    path = scratch_dir(spark, "typed-season")
+    persist.write_typed_season(season(spark, folder), path)
+    return spark.read.parquet(path)
 
 
 def team_list(spark, folder):
@@ -193,7 +196,10 @@ def goals_by_country(spark, folder):
 
 
 def unknown_division_rows(spark, folder):
-    return divs.unknown_division_rows(season(spark, folder), divisions(spark, folder))
+    """Rows with an unlisted division, read from the quarantine table."""
+    root = scratch_dir(spark, "division-check")
+    persist.write_division_check(season(spark, folder), divisions(spark, folder), f"{root}/clean", f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/quarantine").select("Div", "Date", "HomeTeam", "AwayTeam")
 
 
 def referee_discipline(spark, folder):
@@ -205,7 +211,10 @@ def column_quality_profile(spark, folder):
 
 
 def result_audit(spark, folder):
-    return quality.result_audit(season(spark, folder))
+    """Rows with problems, read from the quarantine table."""
+    root = scratch_dir(spark, "result-audit")
+    persist.write_result_audit(season(spark, folder), f"{root}/clean", f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/quarantine").select(*quality.AUDIT_COLUMNS, "problems")
 
 
 def duplicate_lines(spark, folder):
@@ -213,7 +222,10 @@ def duplicate_lines(spark, folder):
 
 
 def season_dedup(spark, folder):
-    return quality.season_dedup(season(spark, folder))
+    """The de-duplicated match table, written under the checkpoint folder."""
+    path = scratch_dir(spark, "season-dedup")
+    persist.write_season_dedup(season(spark, folder), path)
+    return spark.read.parquet(path)
 
 
 def conflicting_match_reports(spark, folder):
@@ -257,7 +269,14 @@ def feed_untimed(spark, folder):
 
 
 def shifted_layout_quarantine(spark, folder):
-    return feeds.shifted_layout_quarantine(feed_timed(spark, folder), feed_untimed(spark, folder))
+    """Files bound to the wrong layout, read from the quarantine tables."""
+    root = scratch_dir(spark, "feed-layout")
+    timed, untimed = f"{root}/timed", f"{root}/untimed"
+    persist.write_feed_layout_check(feed_timed(spark, folder), f"{timed}/clean", f"{timed}/quarantine")
+    persist.write_feed_layout_check(feed_untimed(spark, folder), f"{untimed}/clean", f"{untimed}/quarantine")
+    return feeds.shifted_layout_quarantine(
+        spark.read.parquet(f"{timed}/quarantine"), spark.read.parquet(f"{untimed}/quarantine")
+    )
 
 
 def feed_season_reconcile(spark, folder):
@@ -267,7 +286,12 @@ def feed_season_reconcile(spark, folder):
 
 
 def match_upsert(spark, folder):
-    return feeds.match_upsert(season(spark, folder), feed_timed(spark, folder), feed_untimed(spark, folder))
+    """The season file with the feeds merged in, as a match table under the
+    checkpoint folder."""
+    path = scratch_dir(spark, "match-table")
+    rows = feeds.feed_score_rows(feed_timed(spark, folder), feed_untimed(spark, folder))
+    persist.merge_into_match_table(spark, path, season(spark, folder), rows)
+    return persist.read_match_table(spark, path)
 
 
 def team_components(spark, folder):
@@ -279,7 +303,8 @@ def team_rank_pagerank(spark, folder):
 
 
 def outcome_prediction(spark, folder):
-    return models.outcome_prediction(typed_season(spark, folder))
+    """Outcome probabilities; the fitted model is saved under the checkpoint folder."""
+    return models.outcome_prediction(typed_season(spark, folder), model_path=scratch_dir(spark, "outcome-model"))
 
 
 def total_goals_prediction(spark, folder):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.parsing import match_date, num
 from touchline.functions.sqltext import date_sql, num_sql
+from touchline.operators.lineage import cut_lineage
 from touchline.sources.feeds import both_feeds_table
 
 KEY = ["Div", "match_date", "HomeTeam", "AwayTeam"]
@@ -106,7 +107,12 @@ MATCH_TABLE_COLUMNS = [
     "Div", "match_date", "HomeTeam", "AwayTeam", "FTHG", "FTAG", "HTHG", "HTAG", "FTR",
     "origin", "updated_at",
 ]
-_VALUES = ["FTHG", "FTAG", "HTHG", "HTAG", "FTR"]
+MATCH_TABLE_SCHEMA = (
+    "Div string, match_date date, HomeTeam string, AwayTeam string, FTHG int, FTAG int, HTHG int, HTAG int, "
+    "FTR string, origin string, updated_at timestamp_ntz"
+)
+# A match's rows are ordered by arrival, then by file name and values.
+_LATEST = ["updated_at", "origin", "FTHG", "FTAG", "HTHG", "HTAG", "FTR"]
 
 
 def season_match_table(season: DataFrame) -> DataFrame:
@@ -127,6 +133,16 @@ def feed_match_rows(feed_rows: DataFrame) -> DataFrame:
     )
 
 
+def latest_match_rows(rows: DataFrame) -> DataFrame:
+    """One row per complete key: its latest update.  Equal update times are
+    settled by file name and values, so the order of rows does not matter."""
+    complete = F.col("updated_at").isNotNull()
+    for c in KEY:
+        complete = complete & F.col(c).isNotNull()
+    latest = rows.where(complete).groupBy(*KEY).agg(F.max(F.struct(*_LATEST)).alias("v"))
+    return latest.select(*KEY, "v.*").select(*MATCH_TABLE_COLUMNS)
+
+
 def merge_match_rows(table: DataFrame, updates: DataFrame) -> DataFrame:
     """Merge match-table rows by key: the latest update of each key wins.
 
@@ -136,25 +152,22 @@ def merge_match_rows(table: DataFrame, updates: DataFrame) -> DataFrame:
     with the new ones on ``updated_at``, so a later arrival replaces an
     earlier one and never the reverse, and merging the same updates again
     changes nothing.
+
+    The latest rows are written to the checkpoint folder once, since the
+    result needs them twice: to replace rows and as rows.
     """
-    complete = F.lit(True)
-    for c in KEY:
-        complete = complete & F.col(c).isNotNull()
-    previous = table.where(complete & F.col("updated_at").isNotNull())
-    fields = [c for c in MATCH_TABLE_COLUMNS if c not in KEY]
-    latest = (
-        previous.unionByName(updates.where(complete & F.col("updated_at").isNotNull()))
-        .groupBy(*KEY)
-        .agg(F.max_by(F.struct(*fields), F.col("updated_at")).alias("v"))
-        .select(*KEY, "v.*")
-    )
-    untouched = table.join(latest.select(*KEY), KEY, "left_anti")
-    return untouched.select(*MATCH_TABLE_COLUMNS).unionByName(latest.select(*MATCH_TABLE_COLUMNS))
+    rows = table.select(*MATCH_TABLE_COLUMNS)
+    latest = cut_lineage(latest_match_rows(rows.unionByName(updates)), table.sparkSession, "latest-match-rows")
+    return rows.join(latest.select(*KEY), KEY, "left_anti").select(*MATCH_TABLE_COLUMNS).unionByName(latest)
 
 
-def match_upsert(season: DataFrame, timed: DataFrame, untimed: DataFrame) -> DataFrame:
-    """The season file with every fed match replaced by its latest feed arrival."""
+def feed_score_rows(timed: DataFrame, untimed: DataFrame) -> DataFrame:
+    """The fields of both feeds that the match table keeps."""
     cols = ["Div", "Date", "HomeTeam", "AwayTeam", "FTHG", "FTAG", "HTHG", "HTAG", "FTR",
             "source_file", "arrived_at"]
-    updates = feed_match_rows(both_feeds_table(timed, untimed, cols))
-    return merge_match_rows(season_match_table(season), updates)
+    return both_feeds_table(timed, untimed, cols)
+
+
+def match_upsert(season: DataFrame, timed: DataFrame, untimed: DataFrame) -> DataFrame:
+    """The season file with every fed match replaced by its latest feed arrival."""
+    return merge_match_rows(season_match_table(season), feed_match_rows(feed_score_rows(timed, untimed)))

@@ -4,6 +4,9 @@ quarantine, repeated lines, de-duplication and conflicting match reports.
 All of them read raw text: they judge what the file holds, before typing.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -85,7 +88,7 @@ def _profile_sql() -> str:
 
 COLUMN_QUALITY_PROFILE_SQL = _profile_sql()
 
-_AUDIT_COLUMNS = ["Div", "Date", "HomeTeam", "AwayTeam", "FTHG", "FTAG", "FTR", "HTHG", "HTAG", "HTR"]
+AUDIT_COLUMNS = ["Div", "Date", "HomeTeam", "AwayTeam", "FTHG", "FTAG", "FTR", "HTHG", "HTAG", "HTR"]
 
 
 def with_problems(raw: DataFrame) -> DataFrame:
@@ -96,7 +99,8 @@ def with_problems(raw: DataFrame) -> DataFrame:
     ``htr_mismatch`` (a valid result letter that disagrees with the goals),
     ``half_exceeds_full`` (more goals at half-time than at full time).
     """
-    g = {c: num(c) for c in ("FTHG", "FTAG", "HTHG", "HTAG")}
+    goals = ("FTHG", "FTAG", "HTHG", "HTAG")
+    g = {c: F.col(f"_{c}") for c in goals}
 
     def letter(h, a):
         return F.when(h > a, "H").when(h < a, "A").when(h == a, "D")
@@ -104,16 +108,20 @@ def with_problems(raw: DataFrame) -> DataFrame:
     def mismatch(res, h, a):
         return F.col(res).isin(*_RESULTS) & h.isNotNull() & a.isNotNull() & (F.col(res) != letter(h, a))
 
+    def any_of(conditions):
+        return reduce(or_, conditions)
+
     checks = [
-        ("bad_number", F.exists(F.array(*[(F.col(c).isNotNull() & g[c].isNull()) for c in g]), lambda b: b)),
-        ("bad_result", F.exists(F.array(*[(F.col(c).isNotNull() & ~F.col(c).isin(*_RESULTS)) for c in RESULT_COLUMNS]), lambda b: b)),
+        ("bad_number", any_of(F.col(c).isNotNull() & g[c].isNull() for c in goals)),
+        ("bad_result", any_of(F.col(c).isNotNull() & ~F.col(c).isin(*_RESULTS) for c in RESULT_COLUMNS)),
         ("ftr_mismatch", mismatch("FTR", g["FTHG"], g["FTAG"])),
-        ("half_exceeds_full", (g["HTHG"] > g["FTHG"]) | (g["HTAG"] > g["FTAG"])),
+        ("half_exceeds_full", any_of((g["HTHG"] > g["FTHG"], g["HTAG"] > g["FTAG"]))),
         ("htr_mismatch", mismatch("HTR", g["HTHG"], g["HTAG"])),
     ]
-    # Codes are listed in ascending order, so the filtered array is sorted.
-    codes = F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(code)) for code, cond in checks])
-    return raw.withColumn("problems", F.filter(codes, lambda x: x.isNotNull()))
+    # Codes are listed in ascending order, so the array is sorted.
+    codes = F.array_compact(F.array(*[F.when(cond, F.lit(code)) for code, cond in checks]))
+    read = raw.withColumns({f"_{c}": num(c) for c in goals})
+    return read.withColumn("problems", codes).drop(*(f"_{c}" for c in goals))
 
 
 def result_audit(raw: DataFrame) -> DataFrame:
@@ -121,7 +129,7 @@ def result_audit(raw: DataFrame) -> DataFrame:
     return (
         with_problems(raw)
         .where(F.size("problems") > 0)
-        .select(*_AUDIT_COLUMNS, "problems")
+        .select(*AUDIT_COLUMNS, "problems")
     )
 
 

@@ -364,30 +364,19 @@ LONGEST_UNBEATEN_RUN_SQL = (
 def team_form_last5(matches: DataFrame) -> DataFrame:
     """Each team's last five results (W, D, L; newest first) and their points.
 
-    Works on pre-aggregated side keys.  A first window over one row per
-    (team, date) finds the newest dates that hold the last five sides, so
-    the per-team ordering of full keys only sees those few dates; each key
-    is repeated as many times as it fills, so the collected list per team
-    has at most five entries.
+    Works on pre-aggregated side keys.  Each key stands for one match or more,
+    so the newest five keys of a team hold its last five results; Spark drops
+    the others before the shuffle.  A key counts as often as it fills, so the
+    collected list per team has at most five entries.
     """
-    keys = _dated_side_keys(matches)
-    per_day = keys.groupBy("team", "match_date").agg(F.sum("n").alias("day_n"))
-    newest_days = Window.partitionBy("team").orderBy(F.desc("match_date")).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    recent_days = per_day.withColumn("before", F.coalesce(F.sum("day_n").over(newest_days), F.lit(0))).where(
-        F.col("before") < 5
-    ).select("team", "match_date")
-    recent = keys.join(recent_days, ["team", "match_date"]).withColumn(
-        "letter", F.when(F.col("gf") > F.col("ga"), "W").when(F.col("gf") == F.col("ga"), "D").otherwise("L")
-    )
     order = Window.partitionBy("team").orderBy(
         F.desc("match_date"), F.asc_nulls_last("opponent"), "gf", "ga"
     )
-    ranked = recent.withColumns({
-        "pos": F.row_number().over(order),
-        "before": F.sum("n").over(order.rowsBetween(Window.unboundedPreceding, -1)),
-    }).withColumn("before", F.coalesce("before", F.lit(0)))
+    newest = _dated_side_keys(matches).withColumn("pos", F.row_number().over(order)).where(F.col("pos") <= 5)
+    ranked = newest.withColumns({
+        "letter": F.when(F.col("gf") > F.col("ga"), "W").when(F.col("gf") == F.col("ga"), "D").otherwise("L"),
+        "before": F.coalesce(F.sum("n").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+    })
     taken = ranked.where(F.col("before") < 5).withColumn(
         "take", F.least(F.col("n"), 5 - F.col("before"))
     )
@@ -462,12 +451,11 @@ def season_champions(matches: DataFrame) -> DataFrame:
     """The team on top of each division's table in each season, with its
     points, goal difference and margin over the runner-up (0 on a tie at
     the top, NULL when the division had one team)."""
-    table = league_table(matches).where(F.col("position") <= 2)
-    first = table.where(F.col("position") == 1).select(
-        "Div", "season", "team", "played", "points", "goal_diff"
+    by_position = Window.partitionBy("Div", "season").orderBy(
+        F.desc("points"), F.desc("goal_diff"), F.desc("goals_for"), F.asc("team")
     )
-    second = table.where(F.col("position") == 2).select("Div", "season", F.col("points").alias("runner_up_points"))
-    return first.join(second, ["Div", "season"], "left").select(
+    table = league_table(matches).withColumn("runner_up_points", F.lead("points").over(by_position))
+    return table.where(F.col("position") == 1).select(
         "Div", "season", F.col("team").alias("champion"), "played", "points", "goal_diff",
         (F.col("points") - F.col("runner_up_points")).alias("margin"),
     )

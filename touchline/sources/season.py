@@ -5,6 +5,9 @@ field stays text.  ``season_ingest`` turns goals and shots into integers
 with ``num`` and keeps every other field, and every line, as it was.
 """
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,15 +33,37 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The files at ``path``, those with the same header line together.
+
+    One pass over the text, without parsing it, finds every file's first line.
+    """
+    lines = spark.read.text(path).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start")
+    ).where((F.col("start") == 0) & (F.trim("value") != ""))
+    headers = lines.withColumn("place", F.monotonically_increasing_id()).groupBy("file").agg(
+        F.min_by("value", "place").alias("header")
+    )
+    same = headers.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files"))
+    return [r["files"] for r in same.orderBy("header").collect()]
+
+
 def read_season_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read season CSV files (a file, folder or glob) as all-text columns.
 
-    Files are bound by header name.  Columns missing from the file are added
-    as NULL and unknown extra columns are dropped, so the result always has
-    the 32 season columns.
+    Every file is bound by the names in its own header, so files may have
+    different columns or orders.  Columns missing from a file are NULL and
+    unknown extra columns are dropped: the result always has the 32 season
+    columns.
     """
-    raw = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path)
-    return conform_season(raw)
+    def read(files):
+        return spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(files)
+
+    together = read(path)
+    if len(together.inputFiles()) < 2:
+        return conform_season(together)
+    parts = [conform_season(read([unquote(f) for f in files])) for files in _files_by_header(spark, path)]
+    return reduce(DataFrame.unionByName, parts) if parts else conform_season(together)
 
 
 def conform_season(raw: DataFrame) -> DataFrame:
