@@ -7,7 +7,7 @@ import os
 import pytest
 
 from touchline.schema import TIMED_LAYOUT, UNTIMED_LAYOUT
-from touchline.streaming import pipelines, sinks
+from touchline.streaming import dedup, pipelines, sinks
 
 
 def _row(layout, **values):
@@ -104,8 +104,8 @@ def test_first_arrival_dedup(spark, landing, tmp_path):
     run()
     _second_wave(landing)
     run()
-    rows = {(r["Div"], r["Date"], r["HomeTeam"], r["AwayTeam"]): r for r in spark.read.parquet(out).collect()}
-    assert len(rows) == 5
+    rows = {(r["Div"], r["Date"], r["HomeTeam"], r["AwayTeam"]): r for r in dedup.read_first_arrivals(spark, out).collect()}
+    assert len(rows) == dedup.read_first_arrivals(spark, out).count() == 5
     assert rows[("E1", "01/08/2025", "Burnley", "Alder")]["source_file"] == "timed/a.csv"
     assert rows[("E1", "01/08/2025", "Birch", "Cedar")]["source_file"] == "timed/a.csv"
     assert rows[("E1", "01/08/2025", "Reading", "Elm")]["FTHG"] == 3
@@ -166,8 +166,6 @@ def test_shifted_files_are_quarantined(spark, landing, tmp_path):
 
 
 def test_first_arrivals_table_with_many_copies(spark):
-    from touchline.streaming.dedup import first_arrivals_table
-
     # Made-up feed rows: one match arriving 25,000 times, newest file first.
     base = datetime.datetime(2025, 8, 1)
     rows = [("E1", "01/08/2025", "A", "B", "1", " 0 ", f"f{i}", base + datetime.timedelta(minutes=25000 - i))
@@ -175,14 +173,13 @@ def test_first_arrivals_table_with_many_copies(spark):
     df = spark.createDataFrame(
         rows, "Div string, Date string, HomeTeam string, AwayTeam string, FTHG string, FTAG string, "
               "source_file string, arrived_at timestamp_ntz")
-    out = first_arrivals_table(df).collect()
+    out = dedup.first_arrivals_table(df).collect()
     assert len(out) == 1
     assert out[0]["source_file"] == "f24999" and out[0]["FTAG"] == 0
 
 
-def test_stream_dedup_with_copies_across_arrow_batches(spark, tmp_path):
-    # Made-up feed: the same match in three files of 5,000 copies each;
-    # the group spans more than one Arrow batch.
+def test_stream_dedup_with_many_copies(spark, tmp_path):
+    # Made-up feed: the same match in three files of 5,000 copies each.
     root = tmp_path / "landing"
     copies = [_row(UNTIMED_LAYOUT, **match("E1", "01/08/2025", "A", "B", "1", "0", "1", "0"))] * 5000
     for name, hour in (("x.csv", 12), ("y.csv", 9), ("z.csv", 15)):
@@ -192,5 +189,5 @@ def test_stream_dedup_with_copies_across_arrow_batches(spark, tmp_path):
     pipelines.start_feed_dedup(
         spark, str(root / "timed"), str(root / "untimed"), out, ck, available_now=True
     ).awaitTermination(300)
-    rows = spark.read.parquet(out).collect()
+    rows = dedup.read_first_arrivals(spark, out).collect()
     assert len(rows) == 1 and rows[0]["source_file"] == "untimed/y.csv"

@@ -1,86 +1,56 @@
-"""Keep the first arrival of each match across both feeds, as a stateful
-stream operator.
+"""Keep the first arrival of each match across both feeds.
 
-Rows are grouped by the exact-text match key.  The state of a key is one
-flag: "already emitted".  In the micro-batch where a key first shows up,
-the row with the smallest ``arrived_at`` is emitted and the flag is set;
-later copies (re-sent files, the other feed) are dropped.  State lives in
-Spark's checkpointed state store, partitioned by key, so it survives
-restarts and grows with the number of distinct matches, not rows.
+A match is told by its exact-text key.  In the micro-batch where a key first
+shows up, the row with the smallest ``arrived_at`` is kept; later copies
+(re-sent files, the other feed) are dropped, because earlier micro-batches
+have already written their key.  The written table is the memory: it is
+partitioned by match month, so a micro-batch reads only the months it touches.
 """
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from touchline.functions.parsing import num
+from touchline.functions.parsing import match_date, num
 
 KEY = ["Div", "Date", "HomeTeam", "AwayTeam"]
-_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-_OUT_COLUMNS = ["Div", "Date", "HomeTeam", "AwayTeam", "FTHG", "FTAG", "source_file", "arrived_us"]
-_OUT_SCHEMA = (
-    "Div string, Date string, HomeTeam string, AwayTeam string, FTHG string, FTAG string, "
-    "source_file string, arrived_us long"
+_SCHEMA = (
+    "Div string, Date string, HomeTeam string, AwayTeam string, FTHG int, FTAG int, "
+    "source_file string, arrived_at timestamp_ntz"
 )
 
 
-def first_arrivals(feed_rows: DataFrame) -> DataFrame:
-    """One row per match key (all four parts non-NULL): its first arrival.
-
-    For streams (append output); ``first_arrivals_table`` is the batch
-    counterpart.  Goals are typed with ``num`` after the stateful step.
-    """
-    # Defined here so it ships to Python workers with the query.
-    def _first_arrival(key, batches, state):
-        if state.exists:
-            for _ in batches:
-                pass
-            return
-        # Rows arrive in Arrow batches; only the earliest row so far is kept,
-        # so memory stays bounded however many copies a match has.
-        best, best_time = None, None
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            i = int(pdf["arrived_us"].values.argmin())
-            t = pdf["arrived_us"].iat[i]
-            if best is None or t < best_time:
-                best, best_time = pdf.iloc[i:i + 1], t
-        if best is not None:
-            state.update((True,))
-            yield best
-        else:
-            yield pd.DataFrame(columns=_OUT_COLUMNS)
-
-    complete = F.lit(True)
-    for c in KEY:
-        complete = complete & F.col(c).isNotNull()
-    rows = feed_rows.where(complete).select(
-        *KEY, "FTHG", "FTAG", "source_file",
-        F.expr(f"timestampdiff(MICROSECOND, {_EPOCH}, arrived_at)").alias("arrived_us"),
-    )
-    firsts = rows.groupBy(*KEY).applyInPandasWithState(
-        _first_arrival, _OUT_SCHEMA, "emitted boolean", "append", GroupStateTimeout.NoTimeout
-    )
-    return firsts.select(
-        *KEY, num("FTHG").alias("FTHG"), num("FTAG").alias("FTAG"), "source_file",
-        F.expr(f"timestampadd(MICROSECOND, arrived_us, {_EPOCH})").alias("arrived_at"),
-    )
-
-
 def first_arrivals_table(feed_rows: DataFrame) -> DataFrame:
-    """Batch counterpart of ``first_arrivals`` over landed feed rows.
+    """One row per match key (all four parts non-NULL): its first arrival;
+    files that arrived together are settled by name.
 
-    A plain aggregation (``min_by`` per key) that combines map-side, so a
-    match with very many copies costs one partial row per task.
+    A plain aggregation that combines map-side, so a match with very many
+    copies costs one partial row per task.
     """
     complete = F.lit(True)
     for c in KEY:
         complete = complete & F.col(c).isNotNull()
     first = feed_rows.where(complete).groupBy(*KEY).agg(
-        F.min_by(F.struct("FTHG", "FTAG", "source_file", "arrived_at"), F.col("arrived_at")).alias("v")
+        F.min(F.struct("arrived_at", "source_file", "FTHG", "FTAG")).alias("v")
     )
     return first.select(
         *KEY, num("v.FTHG").alias("FTHG"), num("v.FTAG").alias("FTAG"), "v.source_file", "v.arrived_at"
     )
+
+
+def new_arrivals(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
+    """First arrivals of a micro-batch whose keys no earlier one wrote to
+    ``path``, with ``month``, the match month (0 for an unreadable date)."""
+    day = match_date("Date")
+    month = F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0)).alias("month")
+    firsts = first_arrivals_table(batch).select("*", month)
+    if batch_id == 0:
+        return firsts
+    months = [r[0] for r in batch.select(month).distinct().collect()]
+    written = batch.sparkSession.read.schema(f"{_SCHEMA}, batch_id long, month int").parquet(path)
+    earlier = written.where((F.col("batch_id") < batch_id) & F.col("month").isin(months))
+    return firsts.join(earlier.select(*KEY), KEY, "left_anti").select(*firsts.columns)
+
+
+def read_first_arrivals(spark: SparkSession, path: str) -> DataFrame:
+    """The first arrival of every match written so far."""
+    return spark.read.schema(f"{_SCHEMA}, batch_id long, month int").parquet(path).drop("batch_id", "month")

@@ -122,16 +122,20 @@ def start_file_stats(spark, timed_dir, untimed_dir, out, checkpoint, available_n
     rows = _union_all(timed, untimed, _STATS_COLUMNS)
     return sinks.start_batches(
         rows, out, checkpoint, output_mode="append", available_now=available_now,
-        transform=transforms.file_stats,
+        transform=lambda batch, _: transforms.file_stats(batch),
     )
 
 
 def start_feed_dedup(spark, timed_dir, untimed_dir, out, checkpoint, available_now=False, **options):
-    """First arrival of every match over both feeds, appended to ``out``."""
+    """First arrival of every match over both feeds, appended to ``out``;
+    ``dedup.read_first_arrivals`` reads it."""
     timed, untimed = feed_streams(spark, timed_dir, untimed_dir, **options)
     rows = _union_all(timed, untimed, ["Div", "Date", "HomeTeam", "AwayTeam", "FTHG", "FTAG",
                                        "source_file", "arrived_at"])
-    return sinks.start_append(dedup.first_arrivals(rows), out, checkpoint, available_now=available_now)
+    return sinks.start_batches(
+        rows, out, checkpoint, output_mode="append", available_now=available_now,
+        transform=lambda batch, batch_id: dedup.new_arrivals(batch, batch_id, out), partition_by=("month",),
+    )
 
 
 def start_feed_layout_check(spark, feed_dir, layout, passed_out, quarantine_out, checkpoint,

@@ -40,9 +40,9 @@ def start_append(
     return _trigger(writer, available_now, processing_time).start(path)
 
 
-def _batch_writer(path: str, fmt: str = "parquet"):
+def _batch_writer(path: str, partition_by: tuple = ()):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").format(fmt).save(f"{path.rstrip('/')}/batch_id={batch_id}")
+        batch.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
 
     return write
 
@@ -55,18 +55,20 @@ def start_batches(
     available_now: bool = False,
     processing_time: str | None = None,
     transform=None,
+    partition_by: tuple = (),
 ) -> StreamingQuery:
-    """Write each micro-batch (optionally transformed) to its own batch folder.
+    """Write each micro-batch to its own batch folder, after ``transform`` if
+    given, a function of the batch and its number.
 
     Re-running a batch after a failure overwrites the same folder, so the
     table is exactly-once at the level of batches.
     """
-    write = _batch_writer(path)
+    write = _batch_writer(path, partition_by)
     if transform is not None:
         inner = write
 
         def write(batch, batch_id):
-            inner(transform(batch), batch_id)
+            inner(transform(batch, batch_id), batch_id)
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(write)
     return _trigger(writer, available_now, processing_time).start()
