@@ -3,14 +3,15 @@
 The join works on a matrix of tokens (shingles) and groups of similar
 documents.  Two documents can only reach the threshold if they share one of
 their rarest tokens, so the matrix holds only each document's leading tokens
-in an order from rare to frequent.
+in an order from rare to frequent.  Tokens that the same documents lead with,
+such as those of a passage, are one column of it.
 
 1. Documents that share many leading tokens with the first or the last
    holder of those tokens are compared with it; what links becomes a group.  A crowd of
    copies collapses into one group here, without comparing all its pairs.
-2. For each document, the tokens missing in a group's union bound its overlap
-   with any member.  Only groups that can still qualify are opened, and the
-   document is compared with their members exactly.
+2. The first column that a document has in common with a group's union bounds
+   its overlap with any member.  Only groups that can still qualify are opened,
+   and the document is compared with their members exactly.
 
 Links found in both steps join documents into components.
 """
@@ -108,9 +109,8 @@ def token_ranks(sets: DataFrame) -> np.ndarray:
 
 def _leading_tokens(sets: DataFrame, ranks: np.ndarray, percent: int) -> DataFrame:
     """A row per document and leading token: ``token`` (rank and hash),
-    ``content``, ``place`` among the document's tokens, ``n`` tokens in all,
-    ``full_below``: all its tokens of a lower rank are leading ones, and
-    ``n_below``, the number of those."""
+    ``content`` and ``place`` among the document's tokens.  Only the last
+    leading token carries ``n``, the number of all its tokens."""
     shared = sets.sparkSession.sparkContext.broadcast(ranks)
 
     def rows_of(batches):
@@ -122,12 +122,44 @@ def _leading_tokens(sets: DataFrame, ranks: np.ndarray, percent: int) -> DataFra
                 tokens = tokens | shared.value[tokens % CELLS].astype(np.uint64) << np.uint64(RANK_BITS)
                 if lead < n:
                     tokens = np.partition(tokens, lead - 1)[:lead]
-                tokens = np.sort(tokens)
-                full_below = int(tokens[-1] >> np.uint64(RANK_BITS))
-                n_below = int(np.searchsorted(tokens, np.uint64(full_below << RANK_BITS)))
-                yield from ((t, content, i, n, full_below, n_below) for i, t in enumerate(tokens.astype(np.int64).tolist()))
+                tokens = np.sort(tokens).astype(np.int64).tolist()
+                yield from ((t, content, i, None) for i, t in enumerate(tokens[:-1]))
+                yield tokens[-1], content, lead - 1, n
 
-    return map_partition(sets, rows_of, "token long, content long, place int, n int, full_below int, n_below int")
+    return map_partition(sets, rows_of, "token long, content long, place int, n int")
+
+
+def _columns(leading: DataFrame, percent: int) -> DataFrame:
+    """A row per document and matrix column: the leading tokens that the
+    document shares with exactly the same others.
+
+    ``holders`` names the column by sums over the hashes of its documents,
+    ``tokens`` is how many tokens it stands for and ``until`` is the document's
+    last leading token.  If this is the first column that two documents have
+    in common, they share nothing in front of it.  That leaves room for a
+    partner of ``slack / percent`` tokens at most.  A partner whose leading
+    tokens end later would also lead with what they share up to ``until``, so
+    tokens there that nobody else leads with don't count: ``later_slack``.
+    """
+    by_token, by_content = Window.partitionBy("token"), Window.partitionBy("content")
+    halves = F.col("content").bitwiseAND(0xFFFFFFFF), F.shiftrightunsigned("content", 32)
+    is_shared = F.min("content").over(by_token) < F.max("content").over(by_token)
+    holders = F.when(is_shared, F.xxhash64(*(F.sum(half).over(by_token) for half in halves)))
+    # The last leading token comes along even if nobody else has it.
+    held = leading.withColumn("holders", holders).where("holders is not null or n is not null").dropDuplicates(["token", "content"])
+    placed = held.select(
+        "content", "holders", "place", F.max("n").over(by_content).alias("n"), F.max("token").over(by_content).alias("until"),
+        (F.count("holders").over(by_content) - F.row_number().over(by_content.orderBy("token")) + 1).alias("to_come"),
+    ).where("holders is not null")
+
+    def room(common: Column) -> Column:
+        return (100 + percent) * common.cast("long") - percent * F.col("n")
+
+    return placed.groupBy("content", "holders", "n", "until").agg(
+        F.count("*").alias("tokens"),
+        room(F.col("n") - F.min("place")).alias("slack"),
+        room(F.max("to_come") + F.expr(f"ceil({percent} * n / 100) - 1")).alias("later_slack"),
+    )
 
 
 def _compare(percent: int):
@@ -184,36 +216,6 @@ def _verified(sets: DataFrame, queries: DataFrame, members: DataFrame, percent:
     )
 
 
-def _with_slack(shared: DataFrame, percent: int) -> DataFrame:
-    """Add ``slack``: ``percent`` times the size of the largest document that
-    can link with this one if they have this token in common.
-
-    What two documents share below a common leading token are leading tokens
-    of both, so only tokens that someone else has as well count there.  This
-    keeps apart short documents that share a passage and little else.
-    """
-    below = F.row_number().over(Window.partitionBy("content").orderBy("token")) - 1
-    most = below + F.col("n") - F.col("place")
-    return shared.withColumn("slack", (100 + percent) * most.cast("long") - percent * F.col("n"))
-
-
-def _seen_tokens() -> tuple[Column, Column]:
-    """Of the tokens that the whole group would have as leading ones: how many
-    a document shares with the group, and up to which place it was compared."""
-    known = F.shiftright("token", RANK_BITS) < F.least("full_below", "known_below")
-    return F.count_if(known).alias("common"), F.coalesce(F.max(F.when(known, F.col("place"))) + 1, F.lit(0)).alias("reach")
-
-
-def _may_qualify(percent: int) -> Column:
-    """Whether a document's overlap with a member can still reach the
-    threshold: no member holds the compared tokens that the group lacks, and a
-    partner has at least ``percent`` of the document's size."""
-    compared = F.when(F.col("full_below") <= F.col("known_below"), F.col("n_below")).otherwise(F.col("reach"))
-    most = F.col("n") - (F.greatest(compared, "reach") - F.col("common"))
-    partner = F.greatest(F.col("least_n"), percent * F.col("n") / 100)
-    return (100 + percent) * most >= percent * (F.col("n") + partner)
-
-
 def similar_groups(docs: DataFrame, percent: int = 75, size: int = 5) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text``): ``doc_id``,
     ``text_key``, ``n_shingles``, ``component_id`` and ``is_first``, true for
@@ -228,47 +230,39 @@ def similar_groups(docs: DataFrame, percent: int = 75, size: int = 5) -> DataFra
     found = cut_lineage(_sets(docs, size), spark, "similar-sets")
     sets = found.where("tokens is not null").select("content", "tokens")
     leading = _leading_tokens(sets, token_ranks(sets.select("tokens")), percent)
-    holders = Window.partitionBy("token")
-    shared = cut_lineage(
-        leading.withColumn("first", F.min("content").over(holders)).withColumn("last", F.max("content").over(holders))
-        .where("first < last").dropDuplicates(["token", "content"]),
-        spark, "similar-shared",
-    )
-    lead = F.expr(f"n - ceil({percent} * n / 100) + 1")
+    shared = cut_lineage(_columns(leading, percent), spark, "similar-shared")
+    ends = shared.groupBy("holders").agg(F.array(F.min("content"), F.max("content")).alias("ends"))
     stars = (
-        shared.select("content", "n", F.explode(F.array("first", "last")).alias("group")).where("content != group")
-        .groupBy("group", "content", "n").agg(F.count("*").alias("common"))
-        .where(6 * F.col("common") >= lead).select("content", "group")
+        shared.join(ends, "holders").select("content", "n", "tokens", F.explode("ends").alias("group")).where("content != group")
+        .groupBy("group", "content", "n").agg(F.sum("tokens").alias("common"))
+        .where(6 * F.col("common") >= F.expr(f"n - ceil({percent} * n / 100) + 1")).select("content", "group")
     )
     stars = cut_lineage(stars, spark, "similar-stars")
     hubs = stars.select(F.col("group").alias("content"), "group").distinct()
     links = cut_lineage(_verified(sets, stars, hubs, percent), spark, "similar-links")
     groups = connected_components(spark, links).select(F.col("node").alias("content"), F.col("component").alias("group"))
 
-    rows = _with_slack(shared, percent).join(groups, "content", "left").withColumn("group", F.coalesce("group", "content"))
+    rows = shared.join(groups, "content", "left").withColumn("group", F.coalesce("group", "content"))
     rows = cut_lineage(rows, spark, "similar-rows")
     groups = cut_lineage(
         rows.groupBy("group").agg(
-            F.min("full_below").alias("known_below"), F.min("n").alias("least_n"), F.max("n").alias("most_n"),
+            F.min("until").alias("known_until"), F.min("n").alias("least_n"), F.max("n").alias("most_n"),
             F.count_distinct("content").alias("members"),
         ),
         spark, "similar-groups",
     )
-    matrix = rows.groupBy("token", "group").agg(F.max("slack").alias("group_slack")).join(groups, "group")
+    matrix = rows.groupBy("holders", "group").agg(F.max("slack").alias("group_slack")).join(groups, "group")
     asking = rows.withColumnRenamed("group", "own").join(
-        groups.select(F.col("group").alias("own"), F.col("known_below").alias("own_below"), F.col("members").alias("own_members")), "own"
+        groups.select(F.col("group").alias("own"), F.col("known_until").alias("own_until"), F.col("members").alias("own_members")), "own"
     )
     # The smaller of two groups asks the other; of equal ones, the one whose leading tokens end earlier.
-    met = asking.join(matrix, "token").where(
-        (F.struct("own_members", "own_below", "own") < F.struct("members", "known_below", "group"))
+    room = F.when(F.col("until") <= F.col("known_until"), F.col("later_slack")).otherwise(F.col("slack"))
+    met = asking.join(matrix, "holders").where(
+        (F.struct("own_members", "own_until", "own") < F.struct("members", "known_until", "group"))
         & (100 * F.col("most_n") >= percent * F.col("n")) & (100 * F.col("n") >= percent * F.col("least_n"))
-        & (F.col("slack") >= percent * F.col("least_n")) & (F.col("group_slack") >= percent * F.col("n"))
-    )
-    queries = cut_lineage(
-        met.groupBy("content", "group", "n", "n_below", "full_below", "known_below", "least_n")
-        .agg(*_seen_tokens()).where(_may_qualify(percent)).select("content", "group"),
-        spark, "similar-queries",
+        & (room >= percent * F.col("least_n")) & (F.col("group_slack") >= percent * F.col("n"))
     )
+    queries = cut_lineage(met.select("content", "group").distinct(), spark, "similar-queries")
     members = rows.select("content", "group").distinct().join(queries.select("group").distinct(), "group", "left_semi")
     more = cut_lineage(_verified(sets, queries, members, percent), spark, "similar-links")
 
