@@ -147,6 +147,16 @@ def test_secrets_by_ownership(spark):
     assert got[3].rule_spans == [] and [s.kind for s in got[4].rule_spans] == [2]
 
 
+def test_values_of_rules_are_counted_over_owners(spark):
+    key, digits = "AKIA" + "Q7" * 8, "0f" * 16
+    texts = [(0, "password=hunter2hunter2"), (1, "the Secret: 'hunter2hunter2'."), (2, f"token = onlyhere99. {key}"), (3, digits), (4, digits)]
+    got = by_id(secrets.find_secrets(spark.createDataFrame(rows(texts), SCHEMA), "source", "doc_id"))
+    assert [tuple(s) for s in got[0].shared] == [(0, 0, 23, 2, 2)] and got[0].specific == []
+    assert [tuple(s) for s in got[1].shared] == [(4, 0, 27, 2, 2)]
+    assert [tuple(s) for s in got[2].specific] == [(0, 0, 19, 1, 1), (20, 1, 40, 1, 1)] and got[2].shared == []
+    assert [s.owners for s in got[3].shared] == [2] and len(got[3].rule_spans) == 1 and got[3].added_spans == []
+
+
 def test_personal_data_by_patterns_and_contexts(spark):
     texts = [(i, f"é call tel +49 555 12{i:02d} 345 now") for i in range(12)]
     texts += [(20, "tel 0555 123 456"), (21, "ip 10.0.0.256 1.2.3.4 card 4111 1111 1111 1111 or 4111 1111 1111 1112"),

@@ -22,14 +22,19 @@ def _digest(text: Column) -> Column:
 
 
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Secrets per document; a document is its own repository, its source the owner."""
+    """Secrets per document; a document is its own repository, its source the owner.
+
+    The numbers of owners and repositories follow the order of the spans."""
     docs = _table(spark, folder, "documents")
     found = secrets.find_secrets(docs, owner="source", repository="doc_id")
     rules = F.col("rule_spans")
+    numbers = lambda findings, of: F.array_join(F.col(f"{findings}.{of}").cast("array<string>"), ",").alias(f"{findings}_{of}")
     return found.select(
         "doc_id", *(count_kind(rules, i).alias(f"n_{secrets.KINDS[i]}") for i in range(3)),
         _digest(spans_text(rules, secrets.KINDS)).alias("base_sha256"),
         spans_text(F.sort_array(F.concat(rules, "added_spans")), secrets.KINDS).alias("spans"), "n_shared",
+        spans_text(F.col("specific"), secrets.KINDS).alias("specific"), numbers("specific", "repositories"),
+        spans_text(F.col("shared"), secrets.KINDS).alias("shared"), numbers("shared", "owners"), numbers("shared", "repositories"),
     )
 
 

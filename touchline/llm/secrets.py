@@ -1,12 +1,12 @@
 """Secret scanning with corpus-wide ownership frequency.
 
 Pattern rules find assignments, cloud access keys and long hex strings.
-Beyond them, every random-looking token is a candidate.  What separates a live
-credential from an example is who has it: a value copied through many
-repositories and owners is documentation, one that stays with a single owner
-is likely real.  Candidate digests are therefore counted over the distinct
-repositories and owners of the whole corpus, and owner-specific ones are
-reported too.
+Their values are candidates, and so is every random-looking token beyond them.
+What separates a live credential from an example is who has it: a value copied
+through many repositories and owners is documentation, one that stays with a
+single owner is likely real.  Candidate digests are therefore counted over the
+distinct repositories and owners of the whole corpus, and every finding is
+reported as specific to an owner or shared.
 """
 
 import hashlib
@@ -63,25 +63,34 @@ def token_spans(text: str, taken: list[tuple[int, int, int]]) -> list[tuple[int,
     return found
 
 
+def secret_value(text: str, start: int, kind: int, end: int) -> str:
+    """The credential in a span: of an assignment the assigned value alone,
+    without the full stop of a sentence."""
+    return ASSIGN.match(text, start, end)[2].rstrip(".") if kind == 0 else text[start:end]
+
+
 def find_secrets(docs: DataFrame, owner: str, repository: str, max_owners: int = 1, max_repositories: int = 3) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text`` and the two columns
     that name a row's owner and repository).
 
     ``rule_spans`` and ``added_spans`` are arrays of ``start, kind, end`` in
     code points, by start and then kind, ``kind`` being an index into
-    ``KINDS``.  Added are random-looking tokens whose value has at most
-    ``max_owners`` owners and ``max_repositories`` repositories in the corpus;
-    ``n_shared`` counts those left out because more have them.  A null owner
-    or repository counts as one of its own.  Null texts hold nothing.
+    ``KINDS``.  ``specific`` and ``shared`` split all findings, those of the
+    rules and random-looking tokens, by who has their value: it is specific
+    with at most ``max_owners`` owners and ``max_repositories`` repositories in
+    the corpus.  Both add ``owners`` and ``repositories``, the numbers of those
+    that have the value.  ``added_spans`` are the specific tokens, ``n_shared``
+    counts the shared findings.  A null owner or repository counts as one of
+    its own.  Null texts hold nothing.
     """
 
     def rows_of(batch):
         for doc_id, text, who, where in zip(*(c.to_pylist() for c in batch.columns)):
             text = text or ""
             rules = rule_spans(text)
-            tokens = token_spans(text, rules)
-            digests = [hashlib.blake2b(text[a:b].encode(), digest_size=16).digest() for a, _, b in tokens]
-            yield doc_id, who, where, rules, [(*t, d) for t, d in zip(tokens, digests)]
+            spans = rules + token_spans(text, rules)
+            digests = [hashlib.blake2b(secret_value(text, *s).encode(), digest_size=16).digest() for s in spans]
+            yield doc_id, who, where, rules, [(*s, d) for s, d in zip(spans, digests)]
 
     span = "start: int, kind: int, end: int"
     scanned = map_rows(
@@ -89,22 +98,26 @@ def find_secrets(docs: DataFrame, owner: str, repository: str, max_owners: int =
             "doc_id", "text", F.col(owner).cast("string").alias("owner"), F.col(repository).cast("string").alias("repository")
         ), rows_of,
         f"doc_id long, owner string, repository string, rule_spans array<struct<{span}>>, "
-        f"tokens array<struct<{span}, digest: binary>>",
+        f"candidates array<struct<{span}, digest: binary>>",
     ).withColumn("row", F.monotonically_increasing_id())
     scanned = cut_lineage(scanned, docs.sparkSession, "secret-candidates")
-    tokens = scanned.select("row", "owner", "repository", F.explode("tokens").alias("t")).select("*", "t.digest")
+    candidates = scanned.select("row", "owner", "repository", F.explode("candidates").alias("c")).select("*", "c.digest")
     # Distinct places first: a value that a third of the corpus holds is then one row per task and place.
     known = (
-        tokens.select("digest", "owner", "repository").distinct()
+        candidates.select("digest", "owner", "repository").distinct()
         .groupBy("digest", "owner").agg(F.count("*").alias("repositories"))
         .groupBy("digest").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
     )
     specific = (F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories)
-    judged = tokens.join(known, "digest").groupBy("row").agg(
-        F.sort_array(F.collect_list(F.when(specific, F.struct("t.start", "t.kind", "t.end")))).alias("added_spans"),
-        F.count_if(~specific).alias("n_shared"),
+    finding = F.struct("c.start", "c.kind", "c.end", "owners", "repositories")
+    judged = candidates.join(known, "digest").groupBy("row").agg(
+        F.sort_array(F.collect_list(F.when(specific, finding))).alias("specific"),
+        F.sort_array(F.collect_list(F.when(~specific, finding))).alias("shared"),
     )
+    none = F.expr(f"cast(array() as array<struct<{span}, owners: long, repositories: long>>)")
+    tokens = F.filter("specific", lambda s: s["kind"] == KINDS.index("token"))
     return scanned.join(judged, "row", "left").select(
-        "doc_id", "rule_spans", F.coalesce("added_spans", F.expr(f"cast(array() as array<struct<{span}>>)")).alias("added_spans"),
-        F.coalesce("n_shared", F.lit(0)).alias("n_shared"),
-    )
+        "doc_id", "rule_spans", F.coalesce("specific", none).alias("specific"), F.coalesce("shared", none).alias("shared")
+    ).withColumn(
+        "added_spans", F.transform(tokens, lambda s: F.struct(*(s[x].alias(x) for x in ("start", "kind", "end")))),
+    ).withColumn("n_shared", F.size("shared").cast("long"))
