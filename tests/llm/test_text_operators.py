@@ -157,6 +157,14 @@ def test_values_of_rules_are_counted_over_owners(spark):
     assert [s.owners for s in got[3].shared] == [2] and len(got[3].rule_spans) == 1 and got[3].added_spans == []
 
 
+def test_a_secret_repeated_by_its_owner_stays_specific(spark):
+    live = "q7Rt9ZpLw2XcVb8NmK4s"
+    texts = [(3 * i, f"key {live}" if i % 5 else f"token={live}") for i in range(9) if i not in (3, 8)]
+    got = by_id(secrets.find_secrets(spark.createDataFrame(rows(texts), SCHEMA).withColumn("source", F.lit("one")), "source", "doc_id"))
+    assert all([(s.owners, s.repositories) for s in r.specific] == [(1, 7)] and r.n_shared == 0 for r in got.values())
+    assert [tuple(s) for s in got[3].added_spans] == [(4, 3, 24)]
+
+
 def test_personal_data_by_patterns_and_contexts(spark):
     texts = [(i, f"é call tel +49 555 12{i:02d} 345 now") for i in range(12)]
     texts += [(20, "tel 0555 123 456"), (21, "ip 10.0.0.256 1.2.3.4 card 4111 1111 1111 1111 or 4111 1111 1111 1112"),

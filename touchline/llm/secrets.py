@@ -3,10 +3,10 @@
 Pattern rules find assignments, cloud access keys and long hex strings.
 Their values are candidates, and so is every random-looking token beyond them.
 What separates a live credential from an example is who has it: a value copied
-through many repositories and owners is documentation, one that stays with a
-single owner is likely real.  Candidate digests are therefore counted over the
-distinct repositories and owners of the whole corpus, and every finding is
-reported as specific to an owner or shared.
+through many owners is documentation, one that stays with a single owner is
+likely real, in however many repositories that owner repeats it.  Candidate
+digests are therefore counted over the distinct owners and repositories of the
+whole corpus, and every finding is reported as specific to an owner or shared.
 """
 
 import hashlib
@@ -69,7 +69,7 @@ def secret_value(text: str, start: int, kind: int, end: int) -> str:
     return ASSIGN.match(text, start, end)[2].rstrip(".") if kind == 0 else text[start:end]
 
 
-def find_secrets(docs: DataFrame, owner: str, repository: str, max_owners: int = 1, max_repositories: int = 3) -> DataFrame:
+def find_secrets(docs: DataFrame, owner: str, repository: str, max_owners: int = 1) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text`` and the two columns
     that name a row's owner and repository).
 
@@ -77,8 +77,7 @@ def find_secrets(docs: DataFrame, owner: str, repository: str, max_owners: int =
     code points, by start and then kind, ``kind`` being an index into
     ``KINDS``.  ``specific`` and ``shared`` split all findings, those of the
     rules and random-looking tokens, by who has their value: it is specific
-    with at most ``max_owners`` owners and ``max_repositories`` repositories in
-    the corpus.  Both add ``owners`` and ``repositories``, the numbers of those
+    with at most ``max_owners`` owners in the corpus.  Both add ``owners`` and ``repositories``, the numbers of those
     that have the value.  ``added_spans`` are the specific tokens, ``n_shared``
     counts the shared findings.  A null owner or repository counts as one of
     its own.  Null texts hold nothing.
@@ -108,7 +107,7 @@ def find_secrets(docs: DataFrame, owner: str, repository: str, max_owners: int =
         .groupBy("digest", "owner").agg(F.count("*").alias("repositories"))
         .groupBy("digest").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
     )
-    specific = (F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories)
+    specific = F.col("owners") <= max_owners
     finding = F.struct("c.start", "c.kind", "c.end", "owners", "repositories")
     judged = candidates.join(known, "digest").groupBy("row").agg(
         F.sort_array(F.collect_list(F.when(specific, finding))).alias("specific"),
