@@ -176,6 +176,19 @@ def test_personal_data_by_patterns_and_contexts(spark):
     assert [(s.start, s.end) for s in got[22].pattern_spans] == [(0, 5), (5, 11)]
 
 
+def test_contexts_of_mostly_unseen_identifiers_count(spark):
+    texts = [(i, f"tel +49 555 12{i:02d} 345") for i in range(50)] + [(100 + i, f"tel 0555 77{i:02d} 12") for i in range(150)]
+    texts += [(300 + i, f"my passport number C{i:02d}X00T47 is new") for i in range(20)]
+    texts += [(400 + i, f"my passport number +49 555 12{i:02d} 345 is new") for i in range(6)]
+    texts += [(500, "pay DE89 3704 0044 0532 0130 00 now"), (501, "pay DE88 3704 0044 0532 0130 00 now"), (502, "tel 12.03.2020")]
+    texts += [(600 + i, f"order 88{i:02d}123 " + ("+49 555 9999 123" if i < 2 else "")) for i in range(30)]
+    got = by_id(pii.find_personal_data(spark.createDataFrame(rows(texts), SCHEMA)))
+    assert all([s.kind for s in got[100 + i].added_spans] == [4] for i in range(150))
+    assert all([tuple(s) for s in got[300 + i].added_spans] == [(19, 5, 28)] for i in range(20))
+    assert [tuple(s) for s in got[500].added_spans] == [(4, 5, 31)] and got[501].added_spans == got[502].added_spans == []
+    assert all(got[600 + i].added_spans == [] for i in range(30))
+
+
 def test_licenses_as_whole_texts(spark):
     mit = dict(licenses.known_licenses()[::-1])
     full = next(t for i, t in licenses.known_licenses() if i == "MIT" and len(t) > 500)
