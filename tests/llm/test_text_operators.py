@@ -5,6 +5,7 @@ All texts, credentials and personal data here are made up for the tests."""
 import os
 import random
 import re
+import textwrap
 from collections import Counter
 
 import pytest
@@ -200,6 +201,19 @@ def test_licenses_as_whole_texts(spark):
     assert all(re.search(licenses.SIGNAL[4:], t, re.I) or "SPDX" in t for _, t in licenses.known_licenses())
 
 
+def test_common_licence_files_are_known(spark):
+    wanted = {"Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0", "CC0-1.0", "BSD-3-Clause"}
+    whole = [(i, t) for i, t in licenses.known_licenses() if len(t) > 500]
+    assert wanted <= {i for i, _ in whole}
+    # Other line breaks, where no copyright line is merged with others.
+    wrap = lambda part: part if re.search(r"(?im)^\s*copyright ([(\[<]|the reg)", part) else textwrap.fill(" ".join(part.split()), 47)
+    texts = [t for _, t in whole] + ["\n\n".join(map(wrap, re.split(r"\n\s*\n", t))) for _, t in whole]
+    bsd = next(t for i, t in whole if i == "BSD-3-Clause" and "name of the copyright holder" in t)
+    texts += [bsd.replace("name of the copyright holder", "name of Some Project"), bsd.replace("endorse", "praise")]
+    got = by_id(licenses.find_licenses(spark.createDataFrame(rows(enumerate(texts)), SCHEMA)))
+    assert [got[i].document_license for i in range(len(texts))] == [i for i, _ in whole] * 2 + ["BSD-3-Clause", None]
+
+
 def test_quality_keeps_prose_and_rejects_noise(spark):
     good = prose(60) + ".\nHome | Login | Search\n" + prose(40) + "."
     noise = " ".join(w + "###" for w in prose(60).split())

@@ -18,9 +18,20 @@ EQUIVALENT = {
     "organisation": "organization", "favour": "favor", "whilst": "while", "per cent": "percent",
     "noninfringement": "non infringement", "copyright owner": "copyright holder",
     "copyright owners": "copyright holders", "http": "https",
+    # A licence may name its project here, and older copies have older addresses.
+    r"neither the names? of (?:[\p{L}\p{N}]++ ){1,12}?nor the names of (?:its )?contributors":
+        "neither the name of the copyright holder nor the names of its contributors",
+    r"(?:51 franklin st(?:reet)?(?: fifth floor)?|59 temple place(?: suite 330)?|675 mass ave) (?:boston|cambridge) ma [0-9]{5}(?: [0-9]{4})?(?: usa)?":
+        "foundation address",
 }
-# A line that only states who holds the copyright.
-COPYRIGHT_LINE = r"(?im)^[^\S\n]*(?:copyright\b|\(c\)|©)[^\n]*$"
+# A line that only states who holds the copyright, and no sentence of a licence that breaks there.
+COPYRIGHT_LINE = (
+    r"(?im)^[^\S\n]*(?:copyright\b(?![^\S\n]*(?:$|[.,;:\"]|(?:holder|owner|notice|disclaimer|interest|law|licen[cs]e|permission|"
+    r"statement|treaty|doctrine)|(?:and|are|if|of|on|or|resulting|the software|the library)\b))"
+    r"|\(c\)(?![^\S\n]*(?:you|under|representations|the licen[cs]es)\b)|©)[^\n]*$"
+)
+# What follows in a licence's file explains how to apply it, and is often left out.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 # Every known text holds one of these, so other texts need no digest.
 SIGNAL = r"(?i)licen[cs]|permission|warrant|rights reserved|public domain"
 
@@ -37,20 +48,30 @@ def canonical(text: Column) -> Column:
 
 def known_licenses() -> list[tuple[str, str]]:
     """SPDX identifiers and texts: one file per full text, and ``notices.txt``
-    with an identifier, a tab and a one-line notice per line."""
+    with an identifier, a tab and a one-line notice per line.
+
+    What follows ``@`` in a file's name tells texts of one licence apart.  The
+    text of a GNU licence can't say whether later versions are allowed; it
+    counts as ``-only``."""
     folder = Path(__file__).with_name("license_texts")
-    texts = [(p.stem, p.read_text()) for p in sorted(folder.glob("*.txt")) if p.stem != "notices"]
+    texts = [(p.stem.split("@")[0], p.read_text("utf-8")) for p in sorted(folder.glob("*.txt")) if p.stem != "notices"]
+    texts += [(i, t[: t.index(END_OF_TERMS) + len(END_OF_TERMS)]) for i, t in texts if END_OF_TERMS in t]
     notices = (folder / "notices.txt").read_text().splitlines()
     return texts + [tuple(line.split("\t", 1)) for line in notices]
 
 
 def known_digests(spark: SparkSession, known: list[tuple[str, str]]) -> DataFrame:
-    """``digest`` and ``license``, one row per known canonical text."""
-    rows = F.array(*(F.struct(F.lit(i).alias("license"), F.lit(t).alias("text")) for i, t in known))
-    return (
-        spark.range(1).select(F.inline(rows)).groupBy(F.sha2(canonical(F.col("text")), 256).alias("digest"))
-        .agg(F.min("license").alias("license"))
+    """``digest`` and ``license``, one row per known canonical text.
+
+    The digests are computed at once, so that plans don't carry the texts."""
+    table = lambda names, found: spark.range(1).select(
+        F.inline(F.array(*(F.struct(*(F.lit(x).alias(n) for n, x in zip(names, row))) for row in found)))
+    )
+    digests = (
+        table(("license", "text"), known).groupBy(F.sha2(canonical(F.col("text")), 256).alias("digest"))
+        .agg(F.min("license").alias("license")).collect()
     )
+    return table(("digest", "license"), digests)
 
 
 def find_licenses(docs: DataFrame, known: list[tuple[str, str]] | None = None) -> DataFrame:
