@@ -27,3 +27,24 @@ def test_copies_ties_and_unusable_vectors(spark):
     found = {q: [r.vec_id for r in sorted(got, key=lambda r: r["rank"]) if r.query_id == q] for q in (3, 30)}
     assert found == {3: [0, 1, 2, 4, 5], 30: [0, 1, 2, 3, 4]} and len(got) == 10
     assert neighbours.nearest(d.where("false"), d).count() == 0
+
+
+def test_very_long_vectors_do_not_hide_directions(spark):
+    rng = np.random.default_rng(4)
+    points = rng.standard_normal((3000, 16))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    points[7] *= 1000
+    points[100:140] *= 300
+    d = spark.createDataFrame([(i, p.tolist(), "x") for i, p in enumerate(points.astype("f4"))], SCHEMA)
+    got = neighbours.nearest(d, d.where("vec_id % 20 = 1"), k=60).collect()
+    exact = points @ points.T
+    np.fill_diagonal(exact, -np.inf)
+    assert len(got) == 150 * 60 and sum(r.vec_id in np.argsort(-exact[r.query_id])[:60] for r in got) >= 0.9 * len(got)
+    assert {r.query_id for r in got if r.vec_id == 7} >= {i for i in range(1, 3000, 20) if exact[i, 7] > 0}
+
+
+def test_few_vectors_are_all_compared(spark):
+    points = np.random.default_rng(5).standard_normal((15, 8)).astype("f4")
+    d = spark.createDataFrame([(i, p.tolist(), "x") for i, p in enumerate(points)], SCHEMA)
+    got = neighbours.nearest(d, d, k=20).collect()
+    assert len({(r.query_id, r.vec_id) for r in got}) == len(got) == 15 * 14

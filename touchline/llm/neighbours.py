@@ -140,7 +140,7 @@ def _score_blocks(k: int, at_once: int = 128):
 
 def nearest(
     vectors: DataFrame, queries: DataFrame, k: int = 20, n_trees: int = 4, share: float = 0.4,
-    sample_rows: int = 20_000, leaf_rows: int = 32, block_rows: int = 20_000, seed: int = 7,
+    sample_rows: int = 20_000, leaf_rows: int = 32, block_rows: int = 20_000, few_rows: int = 1000, seed: int = 7,
 ) -> DataFrame:
     """The ``k`` nearest rows of ``vectors`` by inner product for each row of
     ``queries``, leaving out the query's own id (both have ``vec_id`` and
@@ -149,8 +149,11 @@ def nearest(
 
     The forest is fitted on at most ``sample_rows`` vectors, down to leaves of
     ``leaf_rows`` sampled rows, and indexes every vector.  A query opens
-    ``share`` of all leaves.  Vectors get one more coordinate that brings them
-    to equal length, so that near in space means a large inner product.
+    ``share`` of all leaves, and every leaf while there are at most ``few_rows``
+    different vectors.  Vectors get one more coordinate that brings them to
+    equal length, so that near in space means a large inner product; what nearly
+    all have in common there is left out, since it would outweigh directions.
+    The ``leaf_rows`` longest vectors are scored for every query.
 
     Equal vectors are one entry with their ``k + 1`` smallest ids, all that a
     result can hold, so copies never crowd a leaf; a crowded range of leaves
@@ -172,21 +175,31 @@ def nearest(
         .withColumn("entry", F.xxhash64("embedding")), spark, "ann-entries",
     )
     squared = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x)
-    longest = entries.agg(F.max(squared)).first()[0]
+    top = entries.orderBy(F.desc(squared), "entry").limit(leaf_rows + 1).select("embedding", "ids").collect()
+    long_points, long_ids = np.array([t[0] for t in top[:leaf_rows]]), [t[1] for t in top[:leaf_rows]]
+    longest = float(np.square(top[-1][0]).sum())
     sample = np.array([r[0] for r in entries.orderBy("entry").limit(sample_rows).select("embedding").collect()])
     depth = max(1, int(np.log2(max(2, len(sample) / leaf_rows))))
-    forest = spark.sparkContext.broadcast(grow(_level(sample, longest), n_trees, depth, seed))
+    if len(sample) <= min(few_rows, sample_rows - 1):
+        n_trees, share = 1, 1.0
+    common = float(np.quantile(_level(sample, longest)[:, -1], 0.05))
+    forest = spark.sparkContext.broadcast(grow(_level(sample, longest, common), n_trees, depth, seed))
     n_leaves = max(1, round(share * n_trees * (1 << depth)))
 
     def place(batch):
         entry, ids, points = (batch.column(i).to_pylist() for i in range(3))
-        leaves = np.stack([t.leaves(_level(np.array(points), longest)) for t in forest.value], axis=1)
+        leaves = np.stack([t.leaves(_level(np.array(points), longest, common)) for t in forest.value], axis=1)
         yield from zip(entry, ids, points, leaves.tolist())
 
     def open_leaves(batch):
         for entry, point in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             yield entry, point, search(forest.value, np.array([*point, 0.0]), n_leaves)
 
+    def score_longest(batch):
+        for entry, point in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            scores = long_points @ np.array(point)
+            yield from ((entry, i, -s) for s, i in sorted((-s, i) for s, ids in zip(scores.tolist(), long_ids) for i in ids)[: k + 1])
+
     # Leaves next to each other in a tree form a range; crowded ranges have several blocks.
     ranges = 1 << min(depth, 3)
     range_of = f"leaf.tree * {ranges} + (leaf.node - {(1 << depth) - 1}) * {ranges} div {1 << depth}"
@@ -195,9 +208,9 @@ def nearest(
         spark, "ann-placed",
     ).withColumn("leaf", F.explode(F.transform("nodes", lambda n, t: F.struct(t.alias("tree"), n.alias("node"))))).withColumn("range", F.expr(range_of))
     blocks = F.broadcast(placed.groupBy("range").agg(F.ceil(F.count("*") / block_rows).alias("blocks")))
+    points = usable(queries).where(F.size("embedding") == width).select(F.xxhash64("embedding").alias("entry"), "embedding").distinct()
     asked = map_rows(
-        usable(queries).where(F.size("embedding") == width).select(F.xxhash64("embedding").alias("entry"), "embedding").distinct(),
-        open_leaves, "entry long, embedding array<double>, leaves array<struct<tree: int, node: int>>",
+        points, open_leaves, "entry long, embedding array<double>, leaves array<struct<tree: int, node: int>>",
     ).select("entry", "embedding", F.explode("leaves").alias("leaf")).withColumn("range", F.expr(range_of))
     asked = asked.groupBy("entry", "range").agg(
         F.first("embedding").alias("embedding"), F.collect_list(F.col("leaf.node").cast("long")).alias("more")
@@ -212,7 +225,7 @@ def nearest(
     found = map_partition(
         rows.repartition("range", "block").sortWithinPartitions("range", "block", "is_query", "leaf"),
         _score_blocks(k + 1), "entry long, vec_id long, score double",
-    ).groupBy("entry", "vec_id").agg(F.max("score").alias("score"))
+    ).unionByName(map_rows(points, score_longest, "entry long, vec_id long, score double")).groupBy("entry", "vec_id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("entry").orderBy(F.desc("score"), "vec_id")
     best = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k + 1).drop("rank")
     who = usable(queries).select(F.col("vec_id").alias("query_id"), F.xxhash64("embedding").alias("entry"))
@@ -224,7 +237,8 @@ def nearest(
     )
 
 
-def _level(points: np.ndarray, longest: float) -> np.ndarray:
-    """Add the coordinate that brings every vector to the greatest length."""
+def _level(points: np.ndarray, longest: float, common: float = 0.0) -> np.ndarray:
+    """Add the coordinate that brings every vector to the greatest length, less
+    ``common``."""
     rest = np.sqrt(np.maximum(0.0, longest - np.einsum("ij,ij->i", points, points)))
-    return np.column_stack([points, rest])
+    return np.column_stack([points, rest - common])
