@@ -9,7 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import bpe, licenses, lines, mixing, neighbours, passages, pii, quality, secrets, similar
+from touchline.llm import bpe, licenses, lines, mixing, neighbours, passages, periods, pii, quality, secrets, setsketch, similar, whitening
 from touchline.llm.spans import count_kind, spans_text
 
 
@@ -93,3 +93,24 @@ def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What stays of each document without passages of earlier ones."""
     kept = passages.drop_repeated_passages(_table(spark, folder, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", _digest(F.col("kept_text")).alias("kept_sha256"))
+
+
+def sketched_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every document, and whether it stays."""
+    groups = setsketch.sketched_groups(_table(spark, folder, "documents"))
+    return groups.select("doc_id", "n_shingles", "component_id", F.col("is_first").alias("kept"))
+
+
+def periodic_text(docs: DataFrame) -> DataFrame:
+    """The periodic runs of every document of ``docs`` and what collapsing them leaves."""
+    listed = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return periods.periodic_runs(docs).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "strongest.*",
+        F.expr("1000 * strongest.length div strongest.period").alias("exponent_milli"),
+        _digest(F.array_join(listed, "")).alias("runs_sha256"), _digest(F.col("collapsed_text")).alias("collapsed_sha256"),
+    )
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector on the four directions of most variance, whitened."""
+    return whitening.whiten(_table(spark, folder, "embeddings"))

@@ -44,12 +44,12 @@ def shingle_set(text: bytes, size: int = 5) -> np.ndarray:
     return np.unique(grams(words, size))
 
 
-def _pack(tokens: np.ndarray) -> bytes:
+def pack_tokens(tokens: np.ndarray) -> bytes:
     """Six bytes a token: the upper 48 bits tell tokens of two documents apart."""
     return np.ascontiguousarray((tokens >> np.uint64(16)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6]).tobytes()
 
 
-def _unpack(packed: bytes) -> np.ndarray:
+def unpack_tokens(packed: bytes) -> np.ndarray:
     wide = np.zeros((len(packed) // 6, 8), np.uint8)
     wide[:, :6] = np.frombuffer(packed, np.uint8).reshape(-1, 6)
     return wide.view("<u8").ravel()
@@ -68,7 +68,7 @@ def _sets(docs: DataFrame, size: int) -> DataFrame:
                     yield doc_id, text_key, 0, None, None
                     continue
                 content = int(grams(tokens, len(tokens))[0].astype(np.int64))
-                yield doc_id, text_key, len(tokens), content, None if content in met else _pack(tokens)
+                yield doc_id, text_key, len(tokens), content, None if content in met else pack_tokens(tokens)
                 met.add(content)
 
     return map_partition(
@@ -89,7 +89,7 @@ def token_ranks(sets: DataFrame) -> np.ndarray:
         cells = np.zeros(CELLS, np.int32)
         for batch in batches:
             for i in range(0, len(batch), 1000):
-                tokens = _unpack(b"".join(batch.column(0).slice(i, 1000).to_pylist()))
+                tokens = unpack_tokens(b"".join(batch.column(0).slice(i, 1000).to_pylist()))
                 held, times = np.unique(tokens % CELLS, return_counts=True)
                 cells[held] += times.astype(np.int32)
         yield from ((i, zlib.compress(part.tobytes(), 1)) for i, part in enumerate(np.split(cells, slices)))
@@ -116,7 +116,7 @@ def _leading_tokens(sets: DataFrame, ranks: np.ndarray, percent: int) -> DataFra
     def rows_of(batches):
         for batch in batches:
             for content, packed in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                tokens = _unpack(packed)
+                tokens = unpack_tokens(packed)
                 n = len(tokens)
                 lead = n - -(-percent * n // 100) + 1
                 tokens = tokens | shared.value[tokens % CELLS].astype(np.uint64) << np.uint64(RANK_BITS)
@@ -173,7 +173,7 @@ def _compare(percent: int):
             for _, _, is_query, content, packed in block:
                 if not is_query:
                     names.append(content)
-                    members.append(_unpack(packed))
+                    members.append(unpack_tokens(packed))
                     continue
                 if not members:
                     break
@@ -182,7 +182,7 @@ def _compare(percent: int):
                     tokens = np.concatenate(members)
                     order = np.argsort(tokens, kind="stable")
                     tokens, owner = tokens[order], np.repeat(np.arange(len(members)), sizes)[order]
-                query = np.sort(_unpack(packed))
+                query = np.sort(unpack_tokens(packed))
                 at = np.minimum(np.searchsorted(query, tokens), len(query) - 1)
                 common = np.bincount(owner[query[at] == tokens], minlength=len(members))
                 linked = np.flatnonzero(100 * common >= percent * (len(query) + sizes - common))
@@ -266,7 +266,13 @@ def similar_groups(docs: DataFrame, percent: int = 75, size: int = 5) -> DataFra
     members = rows.select("content", "group").distinct().join(queries.select("group").distinct(), "group", "left_semi")
     more = cut_lineage(_verified(sets, queries, members, percent), spark, "similar-links")
 
-    components = connected_components(spark, links.unionByName(more)).withColumnRenamed("node", "content")
+    return label_components(found, links.unionByName(more))
+
+
+def label_components(found: DataFrame, links: DataFrame) -> DataFrame:
+    """Give every document of ``found`` (``doc_id``, ``text_key``, ``n_shingles``,
+    ``content``) the smallest ``doc_id`` that ``links`` between contents reach."""
+    components = connected_components(found.sparkSession, links).withColumnRenamed("node", "content")
     placed = found.select("doc_id", "text_key", "n_shingles", "content").join(components, "content", "left").withColumn(
         "component", F.coalesce("component", "content")
     )
