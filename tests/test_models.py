@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_root
 from touchline import jobs
 from touchline.functions.parsing import dec
-from touchline.plans import models
+from touchline.plans import models, strength
 
 
 @pytest.fixture(scope="module")
@@ -49,7 +49,7 @@ def test_total_goals_prediction_beats_the_training_mean(matches):
 
 
 def test_poisson_strengths_are_positive(spark):
-    out = models.poisson_team_strength(jobs.typed_season(spark, os.path.join(data_root(), "sf0.001")))
+    out = strength.poisson_team_strength(jobs.typed_season(spark, os.path.join(data_root(), "sf0.001")))
     rows = out.collect()
     assert rows and all(r["attack"] > 0 and r["defence"] > 0 for r in rows)
     assert len({r["home_advantage"] for r in rows}) == 1

@@ -6,8 +6,9 @@ import os
 
 import pytest
 
-from touchline.schema import TIMED_LAYOUT, UNTIMED_LAYOUT
-from touchline.streaming import dedup, pipelines, sinks
+from touchline.plans import persist
+from touchline.schema import SEASON_COLUMNS, TIMED_LAYOUT, UNTIMED_LAYOUT, text_schema
+from touchline.streaming import dedup, pipelines, sinks, standings
 
 
 def _row(layout, **values):
@@ -124,13 +125,38 @@ def test_feed_ingest_keeps_provenance(spark, landing, tmp_path):
 
 def test_late_rows_split(spark, landing, tmp_path):
     _second_wave(landing)
-    late, on_time, ck = str(tmp_path / "late"), str(tmp_path / "on"), str(tmp_path / "ck")
+    late, table, ck = str(tmp_path / "late"), str(tmp_path / "matches"), str(tmp_path / "ck")
+    season = spark.createDataFrame([], text_schema(SEASON_COLUMNS))
     pipelines.start_late_rows(
-        spark, str(landing / "timed"), str(landing / "untimed"), late, on_time, ck, available_now=True
+        spark, str(landing / "timed"), str(landing / "untimed"), late, table, ck, season, available_now=True
     ).awaitTermination(300)
     late_rows = sinks.read_batches(spark, late).collect()
     assert sorted((r["HomeTeam"], r["delay_hours"]) for r in late_rows) == [("Alder", 273), ("Birch", 465)]
-    assert sinks.read_batches(spark, on_time).count() == 5
+    # Four matches were on time, one of them reported twice.
+    merged = sorted((r["HomeTeam"], r["FTHG"]) for r in persist.read_match_table(spark, table).collect())
+    assert merged == [("Birch", 0), ("Burnley", 2), ("Fir", None), ("Reading", 3)]
+
+
+def test_live_table_takes_corrected_scores_back(spark, landing, tmp_path):
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+
+    def table():
+        pipelines.start_live_table(
+            spark, str(landing / "timed"), str(landing / "untimed"), out, ck, available_now=True
+        ).awaitTermination(300)
+        rows = standings.read_live_table(spark, out).orderBy("position").collect()
+        return [(r["team"], r["played"], r["points"], r["goal_diff"]) for r in rows]
+
+    # Burnley's match came in both feeds and counts once; Fir against Oak has no score.
+    first = [("Reading", 1, 3, 2), ("Burnley", 1, 3, 1), ("Birch", 1, 1, 0), ("Cedar", 1, 1, 0), ("Alder", 1, 0, -1), ("Elm", 1, 0, -2)]
+    assert table() == first
+    assert table() == first
+    # Made-up corrections: Elm beat Reading, Birch against Cedar was annulled, and an older file comes late.
+    fixed = [match("E1", "01/08/2025", "Reading", "Elm", "1", "4", "1", "1"), match("E1", "01/08/2025", "Birch", "Cedar", "", "", "", "")]
+    _land(str(landing / "timed"), "fix.csv", TIMED_LAYOUT, [_row(TIMED_LAYOUT, **m) for m in fixed], datetime.datetime(2025, 8, 3, 9))
+    old = [match("E1", "01/08/2025", "Burnley", "Alder", "0", "9", "0", "0")]
+    _land(str(landing / "untimed"), "old.csv", UNTIMED_LAYOUT, [_row(UNTIMED_LAYOUT, **m) for m in old], datetime.datetime(2025, 8, 1, 9))
+    assert table() == [("Elm", 1, 3, 3), ("Burnley", 1, 3, 1), ("Alder", 1, 0, -1), ("Reading", 1, 0, -3)]
 
 
 def test_rewritten_file_is_not_read_again(spark, landing, tmp_path):

@@ -9,7 +9,7 @@ column-pruned by Catalyst, so a job reads only the fields it uses.
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.plans import divisions as divs
-from touchline.plans import approx, feeds, graphs, models, odds, persist, quality, reports, teams
+from touchline.plans import approx, features, feeds, graphs, models, odds, persist, quality, replay, reports, strength, teams, unify
 from touchline.operators.lineage import scratch_dir
 from touchline.sources.season import read_table, season_ingest
 
@@ -312,7 +312,7 @@ def total_goals_prediction(spark, folder):
 
 
 def poisson_team_strength(spark, folder):
-    return models.poisson_team_strength(typed_season(spark, folder))
+    return strength.poisson_team_strength(typed_season(spark, folder))
 
 
 def season_report_menu(spark, folder):
@@ -330,3 +330,39 @@ def referee_home_win_share(spark, folder):
 
 def season_champions(spark, folder):
     return teams.season_champions(typed_season(spark, folder))
+
+
+def team_strength_by_season(spark, folder):
+    return strength.team_strength_by_season(typed_season(spark, folder))
+
+
+def season_replay(spark, folder):
+    return replay.season_replay(typed_season(spark, folder))
+
+
+def prematch_features(spark, folder):
+    return features.prematch_features(typed_season(spark, folder))
+
+
+def value_bet_backtest(spark, folder):
+    return odds.value_bet_backtest(typed_season(spark, folder))
+
+
+def feed_layout_repair(spark, folder):
+    return feeds.feed_layout_repair(feed_timed(spark, folder), feed_untimed(spark, folder))
+
+
+def team_name_unification(spark, folder):
+    """The spellings and what they became; the tables with canonical names are
+    written under the checkpoint folder."""
+    return unify.write_unified_names(
+        season(spark, folder), feed_timed(spark, folder), feed_untimed(spark, folder), scratch_dir(spark, "unified-names")
+    )
+
+
+def trusted_match_history(spark, folder):
+    """The trusted match table, written with its quarantine under the checkpoint folder."""
+    return unify.write_trusted_history(
+        season(spark, folder), feed_timed(spark, folder), feed_untimed(spark, folder), divisions(spark, folder),
+        scratch_dir(spark, "trusted-history"),
+    )

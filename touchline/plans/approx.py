@@ -26,16 +26,16 @@ def approx_goal_quantiles(matches: DataFrame, accuracy: int = 10000) -> DataFram
     """Per division: approximate median, 90th and 99th percentile of total goals.
 
     ``percentile_approx`` keeps a bounded quantile summary per group; its
-    rank error is at most n / ``accuracy``.
+    rank error is at most n / ``accuracy``.  A quantile beyond 32 bits is NULL.
     """
     total = F.col("FTHG").cast("bigint") + F.col("FTAG")
     rows = matches.where(F.col("Div").isNotNull()).select("Div", total.alias("t")).where(F.col("t").isNotNull())
     q = rows.groupBy("Div").agg(F.percentile_approx("t", [0.5, 0.9, 0.99], accuracy).alias("q"))
     return q.select(
         "Div",
-        F.col("q")[0].cast("int").alias("p50"),
-        F.col("q")[1].cast("int").alias("p90"),
-        F.col("q")[2].cast("int").alias("p99"),
+        F.col("q")[0].try_cast("int").alias("p50"),
+        F.col("q")[1].try_cast("int").alias("p90"),
+        F.col("q")[2].try_cast("int").alias("p99"),
     )
 
 

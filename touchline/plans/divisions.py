@@ -153,11 +153,11 @@ def biggest_wins(matches: DataFrame, k: int = 10) -> DataFrame:
 
     The threshold is found on the margin histogram (one row per distinct
     margin) and applied to the matches as a scalar subquery, so the
-    matches are never sorted.
+    matches are never sorted.  A margin beyond 32 bits counts but shows as NULL.
     """
     rows = _scored(matches).select(
         "Div", "Date", "HomeTeam", "AwayTeam", "FTHG", "FTAG",
-        F.abs(F.col("FTHG").cast("bigint") - F.col("FTAG")).cast("int").alias("margin"),
+        F.abs(F.col("FTHG").cast("bigint") - F.col("FTAG")).alias("margin"),
     )
     hist = rows.groupBy("margin").agg(F.count(F.lit(1)).alias("n"))
     above = F.sum("n").over(Window.orderBy(F.desc("margin")).rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -165,14 +165,14 @@ def biggest_wins(matches: DataFrame, k: int = 10) -> DataFrame:
     threshold = qualifying.agg(
         F.coalesce(F.max(F.when(F.col("at_or_above") >= k, F.col("margin"))), F.min("margin")).alias("m")
     )
-    return rows.where(F.col("margin") >= threshold.scalar())
+    return rows.where(F.col("margin") >= threshold.scalar()).withColumn("margin", F.col("margin").try_cast("int"))
 
 
 BIGGEST_WINS_SQL = (
-    f"{_TYPED}, r AS (SELECT Div, Date, HomeTeam, AwayTeam, FTHG, FTAG, CAST(abs(FTHG - FTAG) AS INTEGER) AS margin "
+    f"{_TYPED}, r AS (SELECT Div, Date, HomeTeam, AwayTeam, FTHG, FTAG, abs(FTHG::BIGINT - FTAG) AS margin "
     f"FROM typed WHERE {_SCORED}), t AS (SELECT margin FROM r ORDER BY margin DESC LIMIT 1 OFFSET 9), "
     "m AS (SELECT coalesce((SELECT margin FROM t), (SELECT min(margin) FROM r)) AS m) "
-    "SELECT r.* FROM r, m WHERE r.margin >= m.m"
+    "SELECT r.* REPLACE (TRY_CAST(margin AS INTEGER) AS margin) FROM r, m WHERE r.margin >= m.m"
 )
 
 

@@ -2,12 +2,13 @@
 season file, and merging feed rows into the match table.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.parsing import match_date, num
 from touchline.functions.sqltext import date_sql, num_sql
 from touchline.operators.lineage import cut_lineage
+from touchline.schema import PROVENANCE_COLUMNS, TIMED_LAYOUT, UNTIMED_LAYOUT
 from touchline.sources.feeds import both_feeds_table
 
 KEY = ["Div", "match_date", "HomeTeam", "AwayTeam"]
@@ -46,18 +47,70 @@ def split_shifted_files(feed: DataFrame):
     broadcasts it from its measured size when small and otherwise splits a
     skewed file's rows across tasks.
     """
-    stats = feed.groupBy("source_file").agg(*[v.alias(k) for k, v in _file_stats(feed).items()])
-    verdict = stats.select(
-        "source_file", (F.col("bad_rows") > F.col("hs_rows") / 2).alias("_shifted")
-    )
-    flagged = feed.join(verdict, "source_file", "left")
-    shifted = F.coalesce(F.col("_shifted"), F.lit(False))
+    flagged = _with_file_verdict(feed)
     return (
-        flagged.where(~shifted).select(*feed.columns),
-        flagged.where(shifted).select(*feed.columns),
+        flagged.where("not _shifted").select(*feed.columns),
+        flagged.where("_shifted").select(*feed.columns),
     )
 
 
+def _with_file_verdict(feed: DataFrame) -> DataFrame:
+    stats = feed.groupBy("source_file").agg(*[v.alias(k) for k, v in _file_stats(feed).items()])
+    verdict = stats.select("source_file", (F.col("bad_rows") > F.col("hs_rows") / 2).alias("_verdict"))
+    return feed.join(verdict, "source_file", "left").withColumn("_shifted", F.coalesce("_verdict", F.lit(False))).drop("_verdict")
+
+
+# Fields behind the place where a shifted file has its Referee column.
+SHIFTED_FIELDS = TIMED_LAYOUT[TIMED_LAYOUT.index("HS"):]
+REPAIRED_COLUMNS = [*TIMED_LAYOUT[:TIMED_LAYOUT.index("HS")], "Referee", *SHIFTED_FIELDS, *PROVENANCE_COLUMNS]
+
+
+def repair_layout(feed: DataFrame) -> DataFrame:
+    """The rows of one feed with every field in its own column.
+
+    In files written with a Referee column, fields from ``HS`` on hold the value of
+    the column before them.  They move back by one; the last field was cut off
+    and is NULL.  Other rows keep their values and have no referee.
+    """
+    came_from = dict(zip(["Referee", *SHIFTED_FIELDS], [*SHIFTED_FIELDS, None]))
+    flagged = _with_file_verdict(feed)
+
+    def field(c: str) -> Column:
+        own = F.col(c) if c in feed.columns else F.lit(None).cast("string")
+        if c not in came_from:
+            return own.alias(c)
+        moved = F.col(came_from[c]) if came_from[c] else F.lit(None).cast("string")
+        return F.when(F.col("_shifted"), moved).otherwise(own).alias(c)
+
+    return flagged.select(*map(field, REPAIRED_COLUMNS))
+
+
+def feed_layout_repair(timed: DataFrame, untimed: DataFrame) -> DataFrame:
+    """Both feeds in one table with correct columns; ``Time`` is NULL for the untimed one."""
+    return repair_layout(timed).unionByName(repair_layout(untimed))
+
+
+def _repair_sql() -> str:
+    def part(table: str, layout: list) -> str:
+        def field(c: str) -> str:
+            if c == "Referee":
+                return 'CASE WHEN bad THEN HS END AS Referee'
+            own = f'"{c}"' if c in layout or c in PROVENANCE_COLUMNS else "NULL::VARCHAR"
+            if c not in SHIFTED_FIELDS:
+                return f'{own} AS "{c}"'
+            at = SHIFTED_FIELDS.index(c) + 1
+            moved = f'"{SHIFTED_FIELDS[at]}"' if at < len(SHIFTED_FIELDS) else "NULL"
+            return f'CASE WHEN bad THEN {moved} ELSE {own} END AS "{c}"'
+
+        verdict = f"count(*) FILTER (WHERE HS IS NOT NULL AND {num_sql('HS')} IS NULL) OVER f > count(HS) OVER f / 2 AS bad"
+        return f"SELECT {', '.join(map(field, REPAIRED_COLUMNS))} FROM (SELECT *, {verdict} FROM {table} WINDOW f AS (PARTITION BY source_file)) t"
+
+    return f"{part('feed_timed', TIMED_LAYOUT)} UNION ALL {part('feed_untimed', UNTIMED_LAYOUT)}"
+
+
+FEED_LAYOUT_REPAIR_SQL = _repair_sql()
+
+
 SHIFTED_LAYOUT_QUARANTINE_SQL = (
     "WITH r AS (SELECT 'timed' AS feed, source_file, HS FROM feed_timed "
     "UNION ALL SELECT 'untimed', source_file, HS FROM feed_untimed), "

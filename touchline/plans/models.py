@@ -1,6 +1,5 @@
 """Models of match outcomes with Spark ML: outcome probabilities from the
-pre-match odds, total goals from match statistics, and Poisson attack and
-defence strengths per team.
+pre-match odds, and total goals from match statistics.
 
 Training and scoring are distributed Spark ML stages; models are trained
 only on seasons before the one they score, and fitted models can be saved
@@ -11,12 +10,11 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.parsing import dec, match_date, num, result_by_goals, season_of
-from touchline.operators.sides import team_sides
 
 OUTCOMES = ["H", "D", "A"]
 STAT_COLUMNS = ["HS", "AS", "HST", "AST", "HF", "AF", "HC", "AC", "HY", "AY", "HR", "AR"]
@@ -122,63 +120,3 @@ def total_goals_prediction(
         model.write().overwrite().save(model_path)
     scored = model.transform(rows.where(F.col("season") == predict_season))
     return scored.select("Div", "Date", "HomeTeam", "AwayTeam", F.col("prediction").alias("predicted_goals"), *keep)
-
-
-def poisson_team_strength(matches: DataFrame, reg: float = 1e-3) -> DataFrame:
-    """Attack and defence strength per team and a home advantage, from a
-    Poisson model: log E[goals] = base + attack(team) + defence(opponent)
-    + home.
-
-    Sides with the same (team, opponent, venue) are pre-aggregated into one
-    weighted row, so the fit runs over fixtures, not matches.  Strengths
-    are multiplicative: ``attack`` above 1 scores more than the base rate,
-    ``defence`` above 1 concedes more.
-    """
-    scored = matches.where(
-        F.col("FTHG").isNotNull() & F.col("FTAG").isNotNull()
-        & F.col("HomeTeam").isNotNull() & F.col("AwayTeam").isNotNull()
-    )
-    sides = team_sides(
-        scored,
-        home={"team": "HomeTeam", "opponent": "AwayTeam", "goals": "FTHG", "home": F.lit(1.0)},
-        away={"team": "AwayTeam", "opponent": "HomeTeam", "goals": "FTAG", "home": F.lit(0.0)},
-    )
-    fixtures = sides.groupBy("team", "opponent", "home").agg(
-        F.count(F.lit(1)).cast("double").alias("weight"), F.sum("goals").cast("double").alias("goals")
-    ).withColumn("rate", F.col("goals") / F.col("weight"))
-    # IRLS passes over the fixtures once per iteration: keep them in memory.
-    fixtures = fixtures.cache()
-    att = StringIndexer(inputCol="team", outputCol="att_idx", stringOrderType="alphabetAsc")
-    fitted_att = att.fit(fixtures)
-    teams = fitted_att.labels
-    deff = StringIndexer(inputCol="opponent", outputCol="def_idx", stringOrderType="alphabetAsc").setHandleInvalid("keep")
-    enc = OneHotEncoder(inputCols=["att_idx", "def_idx"], outputCols=["att_vec", "def_vec"], dropLast=True,
-                        handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=["att_vec", "def_vec", "home"], outputCol="features")
-    glm = GeneralizedLinearRegression(
-        family="poisson", link="log", labelCol="rate", weightCol="weight", regParam=reg, maxIter=50
-    )
-    model = Pipeline(stages=[fitted_att, deff, enc, assembler, glm]).fit(fixtures)
-    fixtures.unpersist()
-    coef = model.stages[-1].coefficients.toArray()
-    intercept = model.stages[-1].intercept
-    k = len(teams)
-    return _strength_table(matches.sparkSession, teams, coef, k, intercept)
-
-
-def _strength_table(spark: SparkSession, teams, coef, k, intercept) -> DataFrame:
-    # With unseen names kept, the encoder drops the slot for those, not a team:
-    # k attack slots, then k defence slots and one for names without an index.
-    if len(coef) != 2 * k + 2:
-        raise ValueError(f"expected {2 * k + 2} coefficients for {k} teams, found {len(coef)}")
-    att, d = coef[:k], coef[k : 2 * k]
-    home = float(coef[-1])
-    rows = [(t, float(att[i]), float(d[i])) for i, t in enumerate(teams)]
-    df = spark.createDataFrame(rows, "team string, attack_log double, defence_log double")
-    return df.select(
-        "team",
-        F.exp("attack_log").alias("attack"),
-        F.exp("defence_log").alias("defence"),
-        F.lit(float(intercept)).alias("base_log_rate"),
-        F.lit(home).alias("home_advantage"),
-    )

@@ -78,6 +78,11 @@ def league_table(matches: DataFrame) -> DataFrame:
         F.sum("gf").cast("bigint").alias("goals_for"),
         F.sum("ga").cast("bigint").alias("goals_against"),
     )
+    return with_positions(table)
+
+
+def with_positions(table: DataFrame) -> DataFrame:
+    """Add goal difference, points and position to the records of a league's teams."""
     table = table.withColumns({
         "goal_diff": F.col("goals_for") - F.col("goals_against"),
         "points": (3 * F.col("won") + F.col("drawn")).cast("bigint"),

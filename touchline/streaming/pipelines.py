@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from touchline.plans.feeds import split_shifted_files
+from touchline.plans.persist import merge_into_match_table
 from touchline.schema import TIMED_LAYOUT, UNTIMED_LAYOUT
 from touchline.sources.feeds import both_feeds_stream, read_feed_stream, type_feed
-from touchline.streaming import dedup, sinks, transforms
+from touchline.streaming import dedup, sinks, standings, transforms
 
 _STATS_COLUMNS = ["source_file", "arrived_at", "FTHG", "FTAG"]
 _ALL_FIELDS = TIMED_LAYOUT + ["source_file", "arrived_at"]
@@ -72,12 +73,13 @@ def start_high_scoring_alerts(spark, timed_dir, untimed_dir, out, checkpoint, ab
     return sinks.start_append(transforms.high_scoring_alerts(rows, above), out, checkpoint, available_now=available_now)
 
 
-def start_late_rows(spark, timed_dir, untimed_dir, late_out, on_time_out, checkpoint,
+def start_late_rows(spark, timed_dir, untimed_dir, late_out, match_table, checkpoint, season,
                     late_after_hours=48, available_now=False, **options):
-    """Split arriving rows: late rows to ``late_out``, the rest to ``on_time_out``.
+    """Split arriving rows: late rows to ``late_out``, the rest into the match table
+    at ``match_table``, which starts from the ``season`` rows if it is new.
 
-    One query writes both tables per micro-batch into batch folders, so a
-    replayed batch overwrites its own output in both.
+    Late rows are written per micro-batch into a batch folder that a replayed
+    batch overwrites; merging the same rows again changes nothing.
     """
     timed, untimed = feed_streams(spark, timed_dir, untimed_dir, **options)
     rows = _union_all(timed, untimed, _ALL_FIELDS)
@@ -87,8 +89,7 @@ def start_late_rows(spark, timed_dir, untimed_dir, late_out, on_time_out, checkp
         try:
             transforms.late_rows(batch, late_after_hours).write.mode("overwrite").parquet(
                 f"{late_out.rstrip('/')}/batch_id={batch_id}")
-            transforms.on_time_rows(batch, late_after_hours).write.mode("overwrite").parquet(
-                f"{on_time_out.rstrip('/')}/batch_id={batch_id}")
+            merge_into_match_table(batch.sparkSession, match_table, season, transforms.on_time_rows(batch, late_after_hours))
         finally:
             batch.unpersist()
 
@@ -162,3 +163,14 @@ def start_feed_layout_check(spark, feed_dir, layout, passed_out, quarantine_out,
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+def start_live_table(spark, timed_dir, untimed_dir, out, checkpoint, available_now=False, **options):
+    """Standings over both feeds, kept in tables below ``out``;
+    ``standings.read_live_table`` reads them."""
+    timed, untimed = feed_streams(spark, timed_dir, untimed_dir, **options)
+    rows = _union_all(timed, untimed, ["Div", "Date", "HomeTeam", "AwayTeam", "FTHG", "FTAG", "source_file", "arrived_at"])
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda batch, batch_id: standings.count_batch(batch, batch_id, out)
+    )
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
