@@ -28,8 +28,8 @@ def test_registers_merge_and_agree_like_the_sets():
     assert (np.maximum(a, b) == sketch(elements)).all()
     assert (sketch(elements, at_once=512) == sketch(elements)).all()
     assert abs((a == b).mean() - 2 / 3) < 5 * (2 / 9 / REGISTERS) ** 0.5
-    assert not may_reach(95, a, 5000, b[None], np.array([5000]))[0]
-    assert may_reach(65, a, 5000, b[None], np.array([5000]))[0]
+    pair = [np.array([x]) for x in ((a > b).sum(), (a < b).sum(), 5000, 5000)]
+    assert not may_reach(95, *pair)[0] and may_reach(65, *pair)[0]
 
 
 def test_groups_equal_those_of_all_pairs(spark):

@@ -157,7 +157,7 @@ def periodic_runs(docs: DataFrame, exponent: int = 4, min_words: int = 6) -> Dat
         raise ValueError("a run has at least two periods")
 
     def rows_of(batches):
-        for batch in batches:
+        for batch in (b.slice(i, 500) for b in batches for i in range(0, len(b), 500)):
             for doc_id, text_key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), utf8(batch.column(2))):
                 words = text.split()
                 runs = find_runs(words, exponent, min_words)

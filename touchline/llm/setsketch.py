@@ -12,11 +12,11 @@ are common to both.
 3. The rest are compared by their full sets.
 
 A crowd of copies meets under thousands of keys.  So each document first meets
-only the document that leads most of its bands.  What links becomes a group, and
-only documents of different groups still meet under a common band.
+only the few documents that lead most of its bands.  What links becomes a group,
+and only documents of different groups still meet under a common band.
 """
 
-from collections.abc import Callable
+from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
 
@@ -30,10 +30,11 @@ from touchline.llm.hashing import grams
 from touchline.llm.similar import label_components, pack_tokens, shingle_set, unpack_tokens
 from touchline.llm.text import map_partition, utf8, with_identity
 from touchline.operators.graph import connected_components
-from touchline.operators.lineage import cut_lineage
+from touchline.operators.lineage import cut_lineage, drop_scratch_table, scratch_table
 
 BANDS, BAND_SIZE = 32, 5
 REGISTERS = BANDS * BAND_SIZE
+LEADERS = 4
 STEP = np.log(1.001)
 # The latest arrival that still counts, as a power of e.
 LATEST = 12
@@ -70,15 +71,15 @@ def sketch(elements: np.ndarray, at_once: int = 1 << 16) -> np.ndarray:
     return np.clip(np.floor(1 + (LATEST - np.log(first)) / STEP), 0, 65535).astype("<u2")
 
 
-def may_reach(percent: int, ours: np.ndarray, n_ours: int, others: np.ndarray, n_others: np.ndarray, doubt: float = 14.0) -> np.ndarray:
-    """Which of the sketches ``others`` may come from sets whose similarity with
-    ours is at least ``percent``.
+def may_reach(
+    percent: int, ahead: np.ndarray, behind: np.ndarray, n_ours: np.ndarray, n_others: np.ndarray, doubt: float = 14.0
+) -> np.ndarray:
+    """Which pairs of sketches may come from sets whose similarity is at least
+    ``percent``, by the registers in which either side is ahead and the sizes.
 
-    The likelihood counts the registers in which either side is ahead.  It has one
-    peak; a pair is out if the peak lies below ``percent`` and is ``exp(doubt)``
-    times as likely.
+    The likelihood has one peak; a pair is out if the peak lies below ``percent`` and
+    is ``exp(doubt)`` times as likely.
     """
-    ahead, behind = (ours > others).sum(1), (ours < others).sum(1)
     u = n_ours / (n_ours + n_others)
     v = 1 - u
     grown = np.exp(STEP)
@@ -87,20 +88,84 @@ def may_reach(percent: int, ours: np.ndarray, n_ours: int, others: np.ndarray, n
         p, q = (-np.log1p(-np.maximum(x, 1e-12) * (grown - 1) / grown) / STEP for x in (u - v * similarity, v - u * similarity))
         return ahead * np.log(p) + behind * np.log(q) + (REGISTERS - ahead - behind) * np.log(np.maximum(1 - p - q, 1e-12))
 
-    most, wanted = np.minimum(u / v, v / u), percent / 100
-    low, high = np.zeros(len(u)), most
+    low, high = np.zeros(len(u)), np.minimum(u / v, v / u)
     for _ in range(25):
         a, b = low + (high - low) / 3, high - (high - low) / 3
         rising = log_likelihood(a) < log_likelihood(b)
         low, high = np.where(rising, a, low), np.where(rising, high, b)
-    in_reach = (low >= wanted) | (log_likelihood(low) - log_likelihood(wanted) <= doubt)
+    in_reach = (low >= percent / 100) | (log_likelihood(low) - log_likelihood(percent / 100) <= doubt)
     return in_reach & (100 * np.minimum(n_ours, n_others) >= percent * np.maximum(n_ours, n_others))
 
 
-def share_enough(percent: int, ours: np.ndarray, n_ours: int, others: list[np.ndarray], n_others: np.ndarray) -> np.ndarray:
-    """As ``may_reach`` for the full sets, exactly."""
-    common = np.array([len(np.intersect1d(ours, other, assume_unique=True)) for other in others])
-    return 100 * common >= percent * (n_ours + n_others - common)
+@dataclass
+class Block:
+    """Documents that others ask: their contents, groups with the number of members,
+    set sizes and data."""
+
+    names: np.ndarray
+    groups: np.ndarray
+    members: np.ndarray
+    sizes: np.ndarray
+    data: np.ndarray
+
+    def accept(self, name: int, own: tuple[int, int], accepted: np.ndarray):
+        """``name`` with one accepted member of every group that is larger than its
+        own, or as large and later in order."""
+        members, group = own
+        at = np.flatnonzero(accepted & ((self.members > members) | (self.members == members) & (self.groups > group)))
+        others, first = np.unique(self.groups[at], return_index=True)
+        yield from ((name, dst, other) for dst, other in zip(self.names[at[first]].tolist(), others.tolist()))
+
+
+class BySketch:
+    """Judges documents by their sketches, many pairs at a time."""
+
+    data = "registers"
+
+    def __init__(self, percent: int, at_once: int = 1 << 15):
+        self.percent, self.at_once = percent, at_once
+
+    def unpack(self, packed: list[bytes]) -> np.ndarray:
+        return np.frombuffer(b"".join(packed), "<u2").reshape(-1, REGISTERS)
+
+    def links(self, asked):
+        """``asked`` yields a document's content, group, size and data with a block."""
+        held, pairs = [], 0
+        for name, own, n, packed, block in asked:
+            ours = np.frombuffer(packed, "<u2")
+            held.append((name, own, block, (ours > block.data).sum(1), (ours < block.data).sum(1), np.full(len(block.names), n), block.sizes))
+            pairs += len(block.names)
+            if pairs >= self.at_once:
+                yield from self._decide(held)
+                held, pairs = [], 0
+        if held:
+            yield from self._decide(held)
+
+    def _decide(self, held):
+        likely = may_reach(self.percent, *(np.concatenate(part) for part in list(zip(*held))[3:]))
+        start = 0
+        for name, own, block, *_ in held:
+            yield from block.accept(name, own, likely[start : start + len(block.names)])
+            start += len(block.names)
+
+
+class BySet:
+    """Judges documents by their full sets, exactly."""
+
+    data = "tokens"
+
+    def __init__(self, percent: int):
+        self.percent = percent
+
+    def unpack(self, packed: list[bytes]) -> np.ndarray:
+        return unpack_tokens(b"".join(packed))
+
+    def links(self, asked):
+        for name, own, n, packed, block in asked:
+            ours = np.sort(unpack_tokens(packed))
+            hit = ours[np.minimum(np.searchsorted(ours, block.data), n - 1)] == block.data
+            common = np.add.reduceat(hit, np.cumsum(block.sizes) - block.sizes, dtype=np.int64)
+            yield from block.accept(name, own, 100 * common >= self.percent * (n + block.sizes - common))
 
 
 def _sketches(docs: DataFrame, size: int) -> DataFrame:
@@ -126,20 +191,20 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
     )
 
 
-def _meet(asking: DataFrame, members: DataFrame, sets: DataFrame, data: str, judge: Callable, block: int = 128) -> DataFrame:
-    """``src``, ``dst`` and ``group`` for the first member of each block of a group
-    that ``judge`` accepts for a document asking there.
+def _meet(asking: DataFrame, members: DataFrame, sets: DataFrame, judge: BySketch | BySet, block: int) -> DataFrame:
+    """``src``, ``dst`` and the group of ``dst`` for documents that ask the members with
+    the same ``key``, and members that ``judge`` accepts: one of every larger group.
 
-    ``asking`` and ``members`` hold ``content`` and ``group``; ``data`` is the column of
-    ``sets`` to judge by.  Large groups are split into blocks, and a document
-    asks each of them.
+    Both tables hold ``key``, ``content``, ``group`` and its number of ``members``.  Members of one key are split
+    into blocks, and a document asks each of them, so no task holds all of a
+    crowd and no pair becomes a row before it is judged.
     """
     spark = sets.sparkSession
-    sizes = members.groupBy("group").agg(F.ceil(F.count("*") / block).alias("blocks"))
-    placed = members.join(sizes, "group").select(
-        "group", F.pmod(F.xxhash64("content"), "blocks").alias("block"), F.lit(False).alias("asks"), "content"
-    ).unionByName(asking.join(sizes, "group").select(
-        "group", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), F.lit(True).alias("asks"), "content"
+    sizes = members.groupBy("key").agg(F.ceil(F.count("*") / block).alias("blocks"))
+    placed = members.join(sizes, "key").select(
+        "key", F.pmod(F.xxhash64("content"), "blocks").alias("block"), F.lit(False).alias("asks"), "content", "group", "members"
+    ).unionByName(asking.join(sizes, "key").select(
+        "key", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), F.lit(True).alias("asks"), "content", "group", "members"
     ))
     placed = cut_lineage(placed, spark, "sketch-meetings")
     wanted = spark.sparkContext.broadcast(bitmap_of(placed.select("content"), 26))
@@ -148,35 +213,29 @@ def _meet(asking: DataFrame, members: DataFrame, sets: DataFrame, data: str, jud
         for batch in batches:
             yield batch.filter(pa.array(may_hold(wanted.value, batch.column(0).to_numpy())))
 
-    one_each = sets.select("content", "n_shingles", data)
+    one_each = sets.select("content", "n_shingles", judge.data)
     one_each = one_each.mapInArrow(needed, one_each.schema).dropDuplicates(["content"])
 
-    def read(packed):
-        return np.frombuffer(packed, "<u2") if data == "registers" else np.sort(unpack_tokens(packed))
-
     def stream(batches):
         rows = (r for b in batches for r in zip(*(c.to_pylist() for c in b.columns)))
-        for (group, _), met in groupby(rows, key=itemgetter(0, 1)):
-            names, sizes_, held = [], [], []
-            for _, _, asks, content, n, packed in met:
-                if not asks:
-                    names.append(content)
-                    sizes_.append(n)
-                    held.append(read(packed))
-                    continue
-                if not names:
-                    break
-                if isinstance(sizes_, list):
-                    sizes_ = np.array(sizes_)
-                    held = np.stack(held) if data == "registers" else held
-                accepted = np.flatnonzero(judge(read(packed), n, held, sizes_)).tolist()
-                accepted = [names[i] for i in accepted if names[i] != content]
-                if accepted:
-                    yield content, accepted[0], group
-
-    rows = placed.join(one_each, "content").select("group", "block", "asks", "content", "n_shingles", data)
+
+        def asked():
+            for _, met in groupby(rows, key=itemgetter(0, 1)):
+                held, ready = [], None
+                for _, _, asks, content, group, members_, n, packed in met:
+                    if not asks:
+                        held.append((content, group, members_, n, packed))
+                    elif held:
+                        if ready is None:
+                            *columns, data = zip(*held)
+                            ready = Block(*map(np.array, columns), judge.unpack(data))
+                        yield content, (members_, group), n, packed, ready
+
+        yield from judge.links(asked())
+
+    rows = placed.join(one_each, "content").select("key", "block", "asks", "content", "group", "members", "n_shingles", judge.data)
     met = map_partition(
-        rows.repartition("group", "block").sortWithinPartitions("group", "block", "asks"), stream, "src long, dst long, group long"
+        rows.repartition("key", "block").sortWithinPartitions("key", "block", "asks"), stream, "src long, dst long, other long"
     )
     met = cut_lineage(met, spark, "sketch-met")
     wanted.destroy()
@@ -197,37 +256,57 @@ def sketched_groups(docs: DataFrame, percent: int = 80, size: int = 4) -> DataFr
     null ids are passed over when the smallest is taken.
     """
     spark = docs.sparkSession
-    found = cut_lineage(_sketches(docs, size), spark, "sketches")
-    sets = found.where("tokens is not null").select("content", "n_shingles", "registers", "tokens")
+    whole, path = scratch_table(_sketches(docs, size), spark, "sketches")
+    found = cut_lineage(whole.drop("registers", "tokens"), spark, "sketch-documents")
+    sets = whole.where("tokens is not null").select("content", "n_shingles", "registers", "tokens")
     width = 2 * BAND_SIZE
     bands = sets.select("content", F.explode(F.array(*(
         F.xxhash64(F.lit(i), F.substring("registers", 1 + width * i, width)) for i in range(BANDS)
     ))).alias("band"))
-    leads = bands.groupBy("band").agg(F.min("content").alias("lead"), F.max("content").alias("last")).where("lead < last")
-    shared = cut_lineage(bands.join(leads.select("band", "lead"), "band").distinct(), spark, "sketch-bands")
-
-    def links(asking: DataFrame, members: DataFrame) -> DataFrame:
-        likely = _meet(asking, members, sets, "registers", lambda *pair: may_reach(percent, *pair))
-        likely = likely.select(F.col("src").alias("content"), "group").distinct()
-        opened = members.join(likely.select("group").distinct(), "group", "left_semi")
-        return _meet(likely, opened, sets, "tokens", lambda *pair: share_enough(percent, *pair)).select("src", "dst")
-
-    leading = shared.where("content != lead").groupBy("content", "lead").count().groupBy("content").agg(
-        F.max_by("lead", F.struct("count", "lead")).alias("group")
-    )
-    leading = cut_lineage(leading, spark, "sketch-leads")
-    first = links(leading, leading.select(F.col("group").alias("content"), "group").distinct())
-
-    groups = connected_components(spark, first).select(F.col("node").alias("content"), F.col("component").alias("group"))
-    rows = shared.select("band", "content").join(groups, "content", "left").withColumn("group", F.coalesce("group", "content"))
-    divided = rows.groupBy("band").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most")
-    rows = cut_lineage(rows, spark, "sketch-rows")
-    members = rows.select("content", "group").distinct()
-    sizes = members.groupBy("group").agg(F.count("*").alias("members"))
-    apart = cut_lineage(rows.join(divided.select("band"), "band", "left_semi").join(sizes, "group"), spark, "sketch-apart")
-    there = apart.select("band", F.col("group").alias("other"), F.col("members").alias("other_members")).distinct()
-    # The smaller of two groups asks the other.
-    asking = apart.join(there, "band").where(F.struct("members", "group") < F.struct("other_members", "other"))
-    asking = cut_lineage(asking.select("content", F.col("other").alias("group")).distinct(), spark, "sketch-asking")
-    more = links(asking, members.join(asking.select("group").distinct(), "group", "left_semi"))
-    return label_components(found, first.unionByName(more))
+    ends = bands.groupBy("band").agg(F.min("content").alias("first"), F.max("content").alias("last")).where("first < last")
+    shared = cut_lineage(bands.join(ends, "band").distinct(), spark, "sketch-bands")
+
+    def links(asking: DataFrame, members: DataFrame, of_group: DataFrame) -> DataFrame:
+        """Links from documents to other groups that have likely members under a common
+        key; ``of_group`` holds all members of every group, to check them exactly."""
+        likely = _meet(asking, members, sets, BySketch(percent), block=2048)
+        groups = asking.select(F.col("content").alias("src"), "group").distinct()
+        asked = likely.select("src", F.col("other").alias("key")).distinct().join(groups, "src").select(
+            "key", F.col("src").alias("content"), "group", F.lit(0).cast("long").alias("members")
+        )
+        asked = cut_lineage(asked, spark, "sketch-likely")
+        opened = of_group.select("content", "group", F.col("group").alias("key"), F.lit(1).cast("long").alias("members")).join(asked.select("key").distinct(), "key", "left_semi")
+        return _meet(asked, opened, sets, BySet(percent), block=128).select("src", "dst")
+
+    def grouped(links_: DataFrame) -> DataFrame:
+        groups = connected_components(spark, links_).select(F.col("node").alias("content"), F.col("component").alias("group"))
+        rows = shared.join(groups, "content", "left").withColumn("group", F.coalesce("group", "content"))
+        return cut_lineage(rows, spark, "sketch-rows")
+
+    # A crowd of copies comes together here, each asking a few leaders of its bands.
+    # A leader stands for itself only, under its own name as group.
+    rows, known = shared.withColumn("group", F.col("content")), None
+    for lead in ("first", "last"):
+        of_lead = rows.select(F.col("content").alias(lead), F.col("group").alias("lead_group")).distinct()
+        leaders = rows.where(F.col("content") != F.col(lead)).groupBy("content", "group", lead).count().join(of_lead, lead)
+        leaders = leaders.where("group != lead_group").groupBy("content").agg(
+            F.slice(F.sort_array(F.collect_list(F.struct("count", lead)), asc=False), 1, LEADERS).alias("leaders")
+        ).select(F.explode(f"leaders.{lead}").alias("key"), "content", F.col("content").alias("group"), F.lit(0).cast("long").alias("members"))
+        leaders = cut_lineage(leaders, spark, "sketch-leaders")
+        asked = leaders.select("key", F.col("key").alias("content"), F.col("key").alias("group"), F.lit(1).cast("long").alias("members")).distinct()
+        more = links(leaders, asked, asked.select("content", "group"))
+        known = more if known is None else known.unionByName(more)
+        rows = grouped(known)
+
+    # Where a band holds several groups, the smaller ones ask the larger.
+    of_group = rows.select("content", "group").distinct()
+    sizes = of_group.groupBy("group").agg(F.count("*").alias("members"))
+    rows = rows.select(F.col("band").alias("key"), "content", "group").join(sizes, "group")
+    divided = rows.groupBy("key").agg(
+        F.min("group").alias("least"), F.max("group").alias("most"), F.max(F.struct("members", "group")).alias("largest")
+    ).where("least < most")
+    apart = cut_lineage(rows.join(divided.select("key", "largest"), "key"), spark, "sketch-apart")
+    asking = apart.where(F.struct("members", "group") < F.col("largest"))
+    known = known.unionByName(links(asking.drop("largest"), apart.drop("largest"), of_group))
+    drop_scratch_table(spark, path)
+    return label_components(found, known)

@@ -22,6 +22,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,9 +30,9 @@ from touchline.llm.bitmap import bitmap_of, may_hold
 from touchline.llm.hashing import grams, word_hashes
 from touchline.llm.text import map_partition, utf8, with_identity
 from touchline.operators.graph import connected_components
-from touchline.operators.lineage import cut_lineage
+from touchline.operators.lineage import cut_lineage, drop_scratch_table, scratch_table
 
-CELLS = 1 << 22
+CELLS = 1 << 24
 RANK_BITS = 48
 
 
@@ -81,7 +82,7 @@ def token_ranks(sets: DataFrame) -> np.ndarray:
     """How frequent tokens are, by ``CELLS`` counters over all documents.
 
     Tokens share counters, which can only change the order in which tokens are
-    tried, never the result.  Ranks are logarithms, 256 to an octave.
+    tried, never the result.  Ranks are logarithms, 8 to an octave.
     """
     slices = 64
 
@@ -99,19 +100,19 @@ def token_ranks(sets: DataFrame) -> np.ndarray:
         for batch in batches:
             for i, part in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 totals[i] = totals.get(i, 0) + np.frombuffer(zlib.decompress(part), np.int32).astype(np.int64)
-        yield from ((i, part.tobytes()) for i, part in totals.items())
+        yield from ((i, np.minimum(8 * np.log2(part + 1.0), 255).astype(np.uint8).tobytes()) for i, part in totals.items())
 
     schema = "slice int, counts binary"
-    parts = map_partition(map_partition(sets, count, schema).repartition("slice"), add, schema).collect()
-    counts = np.concatenate([np.frombuffer(p.counts, np.int64) for p in sorted(parts)] or [np.zeros(CELLS, np.int64)])
-    return (256 * np.log2(counts + 1.0)).astype(np.uint16)
+    ranks = np.zeros((slices, CELLS // slices), np.uint8)
+    for part in map_partition(map_partition(sets, count, schema).repartition("slice"), add, schema).toLocalIterator():
+        ranks[part["slice"]] = np.frombuffer(part["counts"], np.uint8)
+    return ranks.ravel()
 
 
-def _leading_tokens(sets: DataFrame, ranks: np.ndarray, percent: int) -> DataFrame:
+def _leading_tokens(sets: DataFrame, ranks: Broadcast, percent: int) -> DataFrame:
     """A row per document and leading token: ``token`` (rank and hash),
     ``content`` and ``place`` among the document's tokens.  Only the last
     leading token carries ``n``, the number of all its tokens."""
-    shared = sets.sparkSession.sparkContext.broadcast(ranks)
 
     def rows_of(batches):
         for batch in batches:
@@ -119,7 +120,7 @@ def _leading_tokens(sets: DataFrame, ranks: np.ndarray, percent: int) -> DataFra
                 tokens = unpack_tokens(packed)
                 n = len(tokens)
                 lead = n - -(-percent * n // 100) + 1
-                tokens = tokens | shared.value[tokens % CELLS].astype(np.uint64) << np.uint64(RANK_BITS)
+                tokens = tokens | ranks.value[tokens % CELLS].astype(np.uint64) << np.uint64(RANK_BITS)
                 if lead < n:
                     tokens = np.partition(tokens, lead - 1)[:lead]
                 tokens = np.sort(tokens).astype(np.int64).tolist()
@@ -202,7 +203,8 @@ def _verified(sets: DataFrame, queries: DataFrame, members: DataFrame, percent:
         "group", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), F.lit(True).alias("is_query"), "content"
     )
     wanted = cut_lineage(part.unionByName(asked), sets.sparkSession, "similar-wanted")
-    shared = sets.sparkSession.sparkContext.broadcast(bitmap_of(wanted.select("content"), 26))
+    spark = sets.sparkSession
+    shared = spark.sparkContext.broadcast(bitmap_of(wanted.select("content"), 26))
 
     def needed(batches):
         # Most documents have no counterpart: their sets stay where they are.
@@ -211,9 +213,11 @@ def _verified(sets: DataFrame, queries: DataFrame, members: DataFrame, percent:
 
     one_each = sets.mapInArrow(needed, sets.schema).dropDuplicates(["content"])
     rows = wanted.join(one_each, "content").select("group", "block", "is_query", "content", "tokens")
-    return map_partition(
+    links = cut_lineage(map_partition(
         rows.repartition("group", "block").sortWithinPartitions("group", "block", "is_query"), _compare(percent), "src long, dst long"
-    )
+    ), spark, "similar-links")
+    shared.destroy()
+    return links
 
 
 def similar_groups(docs: DataFrame, percent: int = 75, size: int = 5) -> DataFrame:
@@ -227,10 +231,12 @@ def similar_groups(docs: DataFrame, percent: int = 75, size: int = 5) -> DataFra
     null ids are passed over when the smallest is taken.
     """
     spark = docs.sparkSession
-    found = cut_lineage(_sets(docs, size), spark, "similar-sets")
-    sets = found.where("tokens is not null").select("content", "tokens")
-    leading = _leading_tokens(sets, token_ranks(sets.select("tokens")), percent)
-    shared = cut_lineage(_columns(leading, percent), spark, "similar-shared")
+    whole, path = scratch_table(_sets(docs, size), spark, "similar-sets")
+    found = cut_lineage(whole.drop("tokens"), spark, "similar-documents")
+    sets = whole.where("tokens is not null").select("content", "tokens")
+    ranks = spark.sparkContext.broadcast(token_ranks(sets.select("tokens")))
+    shared = cut_lineage(_columns(_leading_tokens(sets, ranks, percent), percent), spark, "similar-shared")
+    ranks.destroy()
     ends = shared.groupBy("holders").agg(F.array(F.min("content"), F.max("content")).alias("ends"))
     stars = (
         shared.join(ends, "holders").select("content", "n", "tokens", F.explode("ends").alias("group")).where("content != group")
@@ -239,7 +245,7 @@ def similar_groups(docs: DataFrame, percent: int = 75, size: int = 5) -> DataFra
     )
     stars = cut_lineage(stars, spark, "similar-stars")
     hubs = stars.select(F.col("group").alias("content"), "group").distinct()
-    links = cut_lineage(_verified(sets, stars, hubs, percent), spark, "similar-links")
+    links = _verified(sets, stars, hubs, percent)
     groups = connected_components(spark, links).select(F.col("node").alias("content"), F.col("component").alias("group"))
 
     rows = shared.join(groups, "content", "left").withColumn("group", F.coalesce("group", "content"))
@@ -264,8 +270,9 @@ def similar_groups(docs: DataFrame, percent: int = 75, size: int = 5) -> DataFra
     )
     queries = cut_lineage(met.select("content", "group").distinct(), spark, "similar-queries")
     members = rows.select("content", "group").distinct().join(queries.select("group").distinct(), "group", "left_semi")
-    more = cut_lineage(_verified(sets, queries, members, percent), spark, "similar-links")
+    more = _verified(sets, queries, members, percent)
 
+    drop_scratch_table(spark, path)
     return label_components(found, links.unionByName(more))
 
 
