@@ -11,6 +11,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+_WRITTEN: set[str] = set()
+
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unused path under the session's checkpoint folder."""
@@ -30,6 +32,21 @@ def cut_lineage(df: DataFrame, spark: SparkSession, purpose: str) -> DataFrame:
     The returned DataFrame has a one-step plan, so iterative jobs keep
     their plans and retries small and survive lost executors.
     """
+    return scratch_table(df, spark, purpose)[0]
+
+
+def scratch_table(df: DataFrame, spark: SparkSession, purpose: str) -> tuple[DataFrame, str]:
+    """As ``cut_lineage``, with the path, for large tables that are dropped after use."""
     path = scratch_dir(spark, purpose)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    _WRITTEN.add(path)
+    return spark.read.parquet(path), path
+
+
+def drop_scratch_table(spark: SparkSession, path: str) -> None:
+    """Delete a table that ``scratch_table`` wrote in this process."""
+    if path not in _WRITTEN:
+        raise ValueError(f"not a scratch table of this process: {path}")
+    _WRITTEN.remove(path)
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
