@@ -118,22 +118,26 @@ class Block:
 
 
 class BySketch:
-    """Judges documents by their sketches, many pairs at a time."""
+    """Judges documents by their sketches, many pairs at a time.
+
+    With ``by_band`` a key ends in the number of its band, and a pair counts only
+    under the first band that it has in common.
+    """
 
     data = "registers"
 
-    def __init__(self, percent: int, at_once: int = 1 << 15):
-        self.percent, self.at_once = percent, at_once
+    def __init__(self, percent: int, by_band: bool, at_once: int = 1 << 15):
+        self.percent, self.by_band, self.at_once = percent, by_band, at_once
 
     def unpack(self, packed: list[bytes]) -> np.ndarray:
         return np.frombuffer(b"".join(packed), "<u2").reshape(-1, REGISTERS)
 
     def links(self, asked):
-        """``asked`` yields a document's content, group, size and data with a block."""
+        """``asked`` yields a key, a document's content, group, size and data, and a block."""
         held, pairs = [], 0
-        for name, own, n, packed, block in asked:
+        for key, name, own, n, packed, block in asked:
             ours = np.frombuffer(packed, "<u2")
-            held.append((name, own, block, (ours > block.data).sum(1), (ours < block.data).sum(1), np.full(len(block.names), n), block.sizes))
+            held.append((key, name, own, ours, block, (ours > block.data).sum(1), (ours < block.data).sum(1), np.full(len(block.names), n), block.sizes))
             pairs += len(block.names)
             if pairs >= self.at_once:
                 yield from self._decide(held)
@@ -142,10 +146,15 @@ class BySketch:
             yield from self._decide(held)
 
     def _decide(self, held):
-        likely = may_reach(self.percent, *(np.concatenate(part) for part in list(zip(*held))[3:]))
+        likely = may_reach(self.percent, *(np.concatenate(part) for part in list(zip(*held))[5:]))
         start = 0
-        for name, own, block, *_ in held:
-            yield from block.accept(name, own, likely[start : start + len(block.names)])
+        for key, name, own, ours, block, *_ in held:
+            accepted = likely[start : start + len(block.names)]
+            if self.by_band:
+                at = np.flatnonzero(accepted)
+                common = (block.data[at] == ours).reshape(-1, BANDS, BAND_SIZE).all(2).argmax(1)
+                accepted[at] = common == key % BANDS
+            yield from block.accept(name, own, accepted)
             start += len(block.names)
 
 
@@ -161,7 +170,7 @@ class BySet:
         return unpack_tokens(b"".join(packed))
 
     def links(self, asked):
-        for name, own, n, packed, block in asked:
+        for _, name, own, n, packed, block in asked:
             ours = np.sort(unpack_tokens(packed))
             hit = ours[np.minimum(np.searchsorted(ours, block.data), n - 1)] == block.data
             common = np.add.reduceat(hit, np.cumsum(block.sizes) - block.sizes, dtype=np.int64)
@@ -220,7 +229,7 @@ def _meet(asking: DataFrame, members: DataFrame, sets: DataFrame, judge: BySketc
         rows = (r for b in batches for r in zip(*(c.to_pylist() for c in b.columns)))
 
         def asked():
-            for _, met in groupby(rows, key=itemgetter(0, 1)):
+            for (key, _), met in groupby(rows, key=itemgetter(0, 1)):
                 held, ready = [], None
                 for _, _, asks, content, group, members_, n, packed in met:
                     if not asks:
@@ -229,7 +238,7 @@ def _meet(asking: DataFrame, members: DataFrame, sets: DataFrame, judge: BySketc
                         if ready is None:
                             *columns, data = zip(*held)
                             ready = Block(*map(np.array, columns), judge.unpack(data))
-                        yield content, (members_, group), n, packed, ready
+                        yield key, content, (members_, group), n, packed, ready
 
         yield from judge.links(asked())
 
@@ -261,15 +270,15 @@ def sketched_groups(docs: DataFrame, percent: int = 80, size: int = 4) -> DataFr
     sets = whole.where("tokens is not null").select("content", "n_shingles", "registers", "tokens")
     width = 2 * BAND_SIZE
     bands = sets.select("content", F.explode(F.array(*(
-        F.xxhash64(F.lit(i), F.substring("registers", 1 + width * i, width)) for i in range(BANDS)
+        F.xxhash64(F.substring("registers", 1 + width * i, width)).bitwiseAND(-BANDS).bitwiseOR(i) for i in range(BANDS)
     ))).alias("band"))
     ends = bands.groupBy("band").agg(F.min("content").alias("first"), F.max("content").alias("last")).where("first < last")
     shared = cut_lineage(bands.join(ends, "band").distinct(), spark, "sketch-bands")
 
-    def links(asking: DataFrame, members: DataFrame, of_group: DataFrame) -> DataFrame:
+    def links(asking: DataFrame, members: DataFrame, of_group: DataFrame, by_band: bool = False) -> DataFrame:
         """Links from documents to other groups that have likely members under a common
         key; ``of_group`` holds all members of every group, to check them exactly."""
-        likely = _meet(asking, members, sets, BySketch(percent), block=2048)
+        likely = _meet(asking, members, sets, BySketch(percent, by_band), block=2048)
         groups = asking.select(F.col("content").alias("src"), "group").distinct()
         asked = likely.select("src", F.col("other").alias("key")).distinct().join(groups, "src").select(
             "key", F.col("src").alias("content"), "group", F.lit(0).cast("long").alias("members")
@@ -307,6 +316,6 @@ def sketched_groups(docs: DataFrame, percent: int = 80, size: int = 4) -> DataFr
     ).where("least < most")
     apart = cut_lineage(rows.join(divided.select("key", "largest"), "key"), spark, "sketch-apart")
     asking = apart.where(F.struct("members", "group") < F.col("largest"))
-    known = known.unionByName(links(asking.drop("largest"), apart.drop("largest"), of_group))
+    known = known.unionByName(links(asking.drop("largest"), apart.drop("largest"), of_group, by_band=True))
     drop_scratch_table(spark, path)
     return label_components(found, known)
