@@ -13,9 +13,11 @@ from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.llm.bitmap import bitmap_of, may_hold
 from touchline.llm.text import map_partition, map_rows, same_row, utf8, with_identity
 from touchline.operators.lineage import cut_lineage
 
@@ -133,11 +135,25 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1)
 
 
 def without_repeated_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1) -> DataFrame:
-    """``docs`` with all its columns and rows, the texts without repeated lines."""
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_key"))
-    maps = line_bitmaps(docs, min_docs, min_chars).select("doc_id", "text_key", "keep")
+    """``docs`` with all its columns and rows, the texts without repeated lines.
+
+    Only documents that may lose lines are joined with the bitmaps; all other
+    texts stay where they are.
+    """
+    spark = docs.sparkSession
+    key = F.xxhash64("doc_id", F.xxhash64("text")).alias("key")
+    maps = line_bitmaps(docs, min_docs, min_chars).select(F.xxhash64("doc_id", "text_key").alias("key"), "doc_id", "text_key", "keep")
+    maps = cut_lineage(maps, spark, "line-bitmaps")
+    changed = spark.sparkContext.broadcast(bitmap_of(maps.select("key"), 26))
+
+    @F.pandas_udf("boolean")
+    def may_change(keys: pd.Series) -> pd.Series:
+        return pd.Series(may_hold(changed.value, keys.to_numpy()))
+
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_key"), may_change(key).alias("may_change"))
     apply = F.udf(lambda text, keep: None if text is None else kept_text(text, keep), "string", useArrow=True)
-    joined = rows.join(maps, same_row(rows, maps), "left")
-    return joined.select(
+    moved, maps = rows.where("may_change"), maps.drop("key")
+    joined = moved.join(maps, same_row(moved, maps), "left")
+    return rows.where("not may_change").select("row.*").unionByName(joined.select(
         *(apply("row.text", "keep").alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns)
-    )
+    ))

@@ -32,7 +32,7 @@ from touchline.llm.text import map_partition, utf8, with_identity
 from touchline.operators.graph import connected_components
 from touchline.operators.lineage import cut_lineage, drop_scratch_table, scratch_table
 
-CELLS = 1 << 24
+CELLS = 1 << 22
 RANK_BITS = 48
 
 
