@@ -6,7 +6,7 @@ import time
 import pytest
 
 from touchline.operators.graph import connected_components, pagerank
-from touchline.plans import approx, divisions, models, reports, teams
+from touchline.plans import approx, divisions, reports, strength, teams
 from touchline.sources.feeds import read_feed_stream
 
 FIELDS = "Div string, Date string, HomeTeam string, AwayTeam string, FTHG int, FTAG int, HTHG int, HTAG int, FTR string, HTR string, Referee string"
@@ -37,13 +37,13 @@ def test_referee_baseline_has_matches_without_referee(spark):
 def test_goals_at_the_edge_of_integers(spark):
     m = table(spark, [("P", "Q", 2**31 - 1, 2**31 - 1, "D", None)])
     assert {r.over_share for r in teams.over_2_5_by_team(m).collect()} == {1.0}
-    assert approx.approx_goal_quantiles(m).count() == 1
+    assert approx.approx_goal_quantiles(m).collect()[0].p50 is None
 
 
 def test_strengths_belong_to_their_teams(spark):
     names = ["A", "B", "C", "Strong"]
     rows = [(h, a, 8 if h == "Strong" else 2, 8 if a == "Strong" else 2, "D", None) for h in names for a in names if h != a] * 3
-    got = {r.team: r for r in models.poisson_team_strength(table(spark, rows)).collect()}
+    got = {r.team: r for r in strength.poisson_team_strength(table(spark, rows)).collect()}
     assert got["Strong"].attack / got["A"].attack == pytest.approx(4, rel=0.1)
     assert got["B"].defence == pytest.approx(got["A"].defence, rel=0.05)
 

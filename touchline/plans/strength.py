@@ -21,7 +21,7 @@ from touchline.functions.parsing import match_date, season_of
 PRIOR = 5.0
 
 
-def fit(home, away, played, home_goals, away_goals, teams: int, max_steps: int = 100) -> tuple[np.ndarray, np.ndarray, float, float]:
+def fit(home, away, played, home_goals, away_goals, teams: int, max_steps: int = 100, imagined: float = PRIOR) -> tuple[np.ndarray, np.ndarray, float, float]:
     """``A`` and ``D`` per team, ``H`` and ``V``, by Newton's method on their logarithms.
 
     Arrays hold one entry per fixture; teams are numbers below ``teams``.  A
@@ -42,7 +42,7 @@ def fit(home, away, played, home_goals, away_goals, teams: int, max_steps: int =
         return np.concatenate([attack, defence, [of_home.sum(), of_away.sum()]])
 
     actual = gather(home_goals.astype(float), away_goals.astype(float))
-    prior = np.concatenate([np.full(2 * teams, PRIOR), [0.0, 0.0]])
+    prior = np.concatenate([np.full(2 * teams, imagined), [0.0, 0.0]])
 
     def along(x):
         return [x[2 * teams + venue] + x[a] + x[teams + d] for venue, a, d in sides]
@@ -82,13 +82,13 @@ def fit(home, away, played, home_goals, away_goals, teams: int, max_steps: int =
     raise RuntimeError(f"strengths did not converge in {max_steps} steps")
 
 
-def _fit_season(fixtures: pd.DataFrame) -> pd.DataFrame:
+def _fit_season(fixtures: pd.DataFrame, imagined: float) -> pd.DataFrame:
     fixtures = fixtures.sort_values(["home", "away"])
     names, number = np.unique(np.concatenate([fixtures["home"], fixtures["away"]]).astype(object), return_inverse=True)
     home, away = number[: len(fixtures)], number[len(fixtures) :]
     played = fixtures["played"].to_numpy()
     attack, defence, home_rate, away_rate = fit(
-        home, away, played, fixtures["home_goals"].to_numpy(), fixtures["away_goals"].to_numpy(), len(names)
+        home, away, played, fixtures["home_goals"].to_numpy(), fixtures["away_goals"].to_numpy(), len(names), imagined=imagined
     )
     return pd.DataFrame({
         "season": fixtures["season"].iloc[0], "team": names,
@@ -97,7 +97,7 @@ def _fit_season(fixtures: pd.DataFrame) -> pd.DataFrame:
     })
 
 
-def season_strengths(matches: DataFrame) -> DataFrame:
+def season_strengths(matches: DataFrame, imagined: float = PRIOR) -> DataFrame:
     """``season``, ``team``, ``matches``, ``attack``, ``defence``, and the season's
     ``home_rate`` and ``away_rate``.
 
@@ -111,7 +111,7 @@ def season_strengths(matches: DataFrame) -> DataFrame:
         F.count("*").alias("played"), F.sum("FTHG").alias("home_goals"), F.sum("FTAG").alias("away_goals")
     )
     return fixtures.groupBy("season").applyInPandas(
-        _fit_season, "season int, team string, matches long, attack double, defence double, home_rate double, away_rate double"
+        lambda fixtures: _fit_season(fixtures, imagined), "season int, team string, matches long, attack double, defence double, home_rate double, away_rate double"
     )
 
 
@@ -131,7 +131,7 @@ def poisson_team_strength(matches: DataFrame) -> DataFrame:
     average, ``defence`` above 1 concedes more.  ``base_log_rate`` is the logarithm
     of an average team's goals away, ``home_advantage`` what playing at home adds.
     """
-    seasons = season_strengths(matches)
+    seasons = season_strengths(matches, imagined=0.1)
     n = F.col("matches")
 
     def mean_log(value):
