@@ -8,7 +8,7 @@ import pytest
 
 from touchline.plans import persist
 from touchline.schema import SEASON_COLUMNS, TIMED_LAYOUT, UNTIMED_LAYOUT, text_schema
-from touchline.streaming import dedup, pipelines, sinks, standings
+from touchline.streaming import dedup, disputes, pipelines, sinks, standings
 
 
 def _row(layout, **values):
@@ -159,6 +159,27 @@ def test_live_table_takes_corrected_scores_back(spark, landing, tmp_path):
     assert table() == [("Elm", 1, 3, 3), ("Burnley", 1, 3, 1), ("Alder", 1, 0, -1), ("Reading", 1, 0, -3)]
 
 
+def test_disputes_end_when_the_feeds_agree(spark, tmp_path):
+    folders = {"timed": TIMED_LAYOUT, "untimed": UNTIMED_LAYOUT}
+
+    def after(feed, file, day, *scores):
+        # Made-up scores of matches between P and Q, R, ...
+        rows = [_row(folders[feed], **match("E1", "01/08/2025", "P", away, *goals, "0", "0")) for away, goals in scores]
+        _land(str(tmp_path / feed), file, folders[feed], rows, datetime.datetime(2025, 8, day, 9))
+        os.makedirs(tmp_path / "untimed", exist_ok=True)
+        for _ in range(2):
+            pipelines.start_score_disputes(
+                spark, *(str(tmp_path / f) for f in folders), str(tmp_path / "out"), str(tmp_path / "ck"), available_now=True
+            ).awaitTermination(300)
+        found = disputes.read_disputes(spark, str(tmp_path / "out")).orderBy("AwayTeam").collect()
+        return [(r.AwayTeam, r.timed_FTHG, r.timed_FTAG, r.untimed_FTHG, r.untimed_FTAG, r.disputed_at.day) for r in found]
+
+    assert after("timed", "a.csv", 3, ("Q", ("1", "0")), ("R", ("2", "2")), ("S", ("1", "1"))) == []
+    assert after("untimed", "b.csv", 2, ("Q", ("1", "1")), ("R", ("2", "2")), ("S", ("x", "1"))) == [("Q", 1, 0, 1, 1, 3)]
+    assert after("untimed", "c.csv", 1, ("Q", ("1", "0")), ("R", ("0", "0"))) == [("Q", 1, 0, 1, 1, 3)]
+    assert after("untimed", "d.csv", 5, ("Q", ("1", "0")), ("R", ("2", "3"))) == [("R", 2, 2, 2, 3, 5)]
+
+
 def test_rewritten_file_is_not_read_again(spark, landing, tmp_path):
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
 

@@ -9,7 +9,8 @@ column-pruned by Catalyst, so a job reads only the fields it uses.
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.plans import divisions as divs
-from touchline.plans import approx, features, feeds, graphs, models, odds, persist, quality, replay, reports, strength, teams, unify
+from touchline.plans import approx, backtest, export, features, feeds, graphs, history, matchdays, models, odds, persist, quality, replay, reports
+from touchline.plans import strength, teams, unify
 from touchline.operators.lineage import scratch_dir
 from touchline.sources.season import read_table, season_ingest
 
@@ -366,3 +367,29 @@ def trusted_match_history(spark, folder):
         season(spark, folder), feed_timed(spark, folder), feed_untimed(spark, folder), divisions(spark, folder),
         scratch_dir(spark, "trusted-history"),
     )
+
+
+def match_score_history(spark, folder):
+    """The versions of every match's score, as a history table under the checkpoint folder."""
+    path = scratch_dir(spark, "score-history")
+    history.match_score_history(feed_timed(spark, folder), feed_untimed(spark, folder)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def postponed_match_followup(spark, folder):
+    return history.postponed_match_followup(season(spark, folder))
+
+
+def standings_by_matchday(spark, folder):
+    return matchdays.standings_by_matchday(typed_season(spark, folder))
+
+
+def prediction_backtest(spark, folder):
+    return backtest.prediction_backtest(typed_season(spark, folder))
+
+
+def season_files_export(spark, folder):
+    """The exported rows, read back from the season files under the checkpoint folder."""
+    path = scratch_dir(spark, "season-files")
+    export.write_season_files(season(spark, folder), path)
+    return export.read_season_files(spark, path)

@@ -14,7 +14,7 @@ from touchline.plans.feeds import split_shifted_files
 from touchline.plans.persist import merge_into_match_table
 from touchline.schema import TIMED_LAYOUT, UNTIMED_LAYOUT
 from touchline.sources.feeds import both_feeds_stream, read_feed_stream, type_feed
-from touchline.streaming import dedup, sinks, standings, transforms
+from touchline.streaming import dedup, disputes, sinks, standings, transforms
 
 _STATS_COLUMNS = ["source_file", "arrived_at", "FTHG", "FTAG"]
 _ALL_FIELDS = TIMED_LAYOUT + ["source_file", "arrived_at"]
@@ -174,3 +174,14 @@ def start_live_table(spark, timed_dir, untimed_dir, out, checkpoint, available_n
         lambda batch, batch_id: standings.count_batch(batch, batch_id, out)
     )
     return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def start_score_disputes(spark, timed_dir, untimed_dir, out, checkpoint, available_now=False, **options):
+    """Matches whose full-time score differs between the feeds, kept in the table at
+    ``out``; ``disputes.read_disputes`` reads it."""
+    timed, untimed = feed_streams(spark, timed_dir, untimed_dir, **options)
+    rows = _union_all(timed, untimed, ["Div", "Date", "HomeTeam", "AwayTeam", "FTHG", "FTAG", "source_file", "arrived_at"])
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda batch, batch_id: disputes.compare_batch(batch, batch_id, out)
+    )
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
