@@ -63,18 +63,35 @@ def test_one_result_per_row_and_none_for_an_empty_table(spark, docs, name):
     assert run(docs.where("false")).count() == 0
 
 
-def test_passages_match_brute_force(docs):
-    words = {i: (t or "").encode().split() for i, t in TEXTS.items()}
-    got = by_id(passages.drop_repeated_passages(docs.where("doc_id is not null")))
-    earlier = set()
-    for i, w in sorted(words.items()):
+def windows_seen_before(texts):
+    """For each document, the words and where windows of earlier documents start."""
+    earlier, found = set(), {}
+    for i, text in sorted(texts.items()):
+        w = (text or "").encode().split()
         windows = [tuple(w[k : k + 50]) for k in range(len(w) - 49)]
-        gone = {k + j for k, x in enumerate(windows) if x in earlier for j in range(50)}
+        found[i] = w, {k for k, x in enumerate(windows) if x in earlier}
         earlier |= set(windows)
+    return found
+
+
+def test_passages_match_brute_force(docs):
+    got = by_id(passages.drop_repeated_passages(docs.where("doc_id is not null")))
+    for i, (w, starts) in windows_seen_before(TEXTS).items():
+        gone = {k + j for k in starts for j in range(50)}
         assert (got[i].n_words, got[i].n_removed) == (len(w), len(gone))
         assert got[i].kept_text.encode() == b" ".join(x for k, x in enumerate(w) if k not in gone)
 
 
+@pytest.mark.parametrize("anchor_words", [0, 3000, 10**9])
+def test_a_passage_in_many_documents_amid_other_text(spark, anchor_words):
+    rng = random.Random(8)
+    short, long = prose(30, rng), prose(60, rng)
+    texts = {i: f"{prose(rng.randint(20, 50), rng)} {long if i % 4 == 0 else short} {prose(40, rng)}" for i in range(160)}
+    texts |= {200 + i: texts[i] for i in range(0, 40, 3)} | {300: "a " * 400, 301: "a " * 90, 302: None}
+    found = passages.repeated_passages(spark.createDataFrame(rows(texts.items()), SCHEMA).repartition(5), anchor_words=anchor_words)
+    assert {i: set(r["at"]) for i, r in by_id(found).items()} == {i: at for i, (_, at) in windows_seen_before(texts).items() if at}
+
+
 def test_near_duplicates_link_and_the_first_stays(docs):
     got = by_id(similar.similar_groups(docs))
     assert {i: got[i].component_id for i in TEXTS} == {i: {1: 0, 2: 0, 8: 7}.get(i, i) for i in TEXTS}
@@ -201,6 +218,14 @@ def test_licenses_as_whole_texts(spark):
     assert all(re.search(licenses.SIGNAL[4:], t, re.I) or "SPDX" in t for _, t in licenses.known_licenses())
 
 
+def test_own_texts_are_found_whatever_they_say(spark):
+    own = [("Own-1.0", "Do as you please,\nbut be kind."), ("Nothing", " ... ")]
+    texts = [(0, "do AS you please but be kind"), (1, "x\nDo as you please, but be kind!\n"), (2, "..."), (3, ""), (4, None), (5, "MIT License")]
+    got = by_id(licenses.find_licenses(spark.createDataFrame(rows(texts), SCHEMA), own))
+    assert [got[i].document_license for i in range(6)] == ["Own-1.0", None, None, None, None, None]
+    assert [got[i].notices for i in range(6)] == [["Own-1.0"], ["Own-1.0"], [], [], [], []]
+
+
 def test_common_licence_files_are_known(spark):
     wanted = {"Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0", "CC0-1.0", "BSD-3-Clause"}
     whole = [(i, t) for i, t in licenses.known_licenses() if len(t) > 500]

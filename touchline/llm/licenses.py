@@ -32,7 +32,7 @@ COPYRIGHT_LINE = (
 )
 # What follows in a licence's file explains how to apply it, and is often left out.
 END_OF_TERMS = "END OF TERMS AND CONDITIONS"
-# Every known text holds one of these, so other texts need no digest.
+# Every text of ``known_licenses`` holds one of these, so other texts need no digest.
 SIGNAL = r"(?i)licen[cs]|permission|warrant|rights reserved|public domain"
 
 
@@ -68,8 +68,8 @@ def known_digests(spark: SparkSession, known: list[tuple[str, str]]) -> DataFram
         F.inline(F.array(*(F.struct(*(F.lit(x).alias(n) for n, x in zip(names, row))) for row in found)))
     )
     digests = (
-        table(("license", "text"), known).groupBy(F.sha2(canonical(F.col("text")), 256).alias("digest"))
-        .agg(F.min("license").alias("license")).collect()
+        table(("license", "text"), known).withColumn("text", canonical(F.col("text"))).where("text != ''")
+        .groupBy(F.sha2("text", 256).alias("digest")).agg(F.min("license").alias("license")).collect()
     )
     return table(("digest", "license"), digests)
 
@@ -80,13 +80,15 @@ def find_licenses(docs: DataFrame, known: list[tuple[str, str]] | None = None) -
     ``document_license`` is set when the whole text is a known licence;
     ``notices`` lists the licences named by whole lines, in order and without
     repeats; ``n_notice_lines`` counts those lines.  Null and empty texts, and
-    texts that are known only in part, have none.
+    texts that are known only in part, have none.  ``known`` replaces the texts of
+    ``known_licenses``; any text with a letter or digit will do.
     """
+    signal = F.lit(SIGNAL if known is None else r"[\p{L}\p{N}]")
     lookup = F.broadcast(known_digests(docs.sparkSession, known_licenses() if known is None else known))
     whole = F.struct(F.lit(-1).alias("line"), F.sha2(canonical(F.col("text")), 256).alias("digest"))
-    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(SIGNAL))
+    lines = F.filter(F.split("text", "\n"), lambda line: F.regexp_like(line, signal))
     notices = F.transform(lines, lambda line, i: F.struct(i.alias("line"), F.sha2(canonical(line), 256).alias("digest")))
-    units = F.when(F.col("text").rlike(SIGNAL), F.concat(F.array(whole), notices))
+    units = F.when(F.regexp_like("text", signal), F.concat(F.array(whole), notices))
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
     found = numbered.select("row", "doc_id", F.explode_outer(units).alias("unit")).select(
         "row", "doc_id", "unit.line", "unit.digest"

@@ -10,6 +10,10 @@ the suffixes found tell which one is first.
 Only segments whose anchor is found in several documents are sent to shards.
 A bitmap of fixed size says which those are; its false hits cost time and
 change no result.
+
+A short passage that very many documents hold amid different text gives one
+anchor more segments than a task should hold.  The windows of such segments are
+spread by a hash of all their words, and the first document is found per hash.
 """
 
 from itertools import groupby
@@ -72,11 +76,11 @@ def _segment_rows(docs: DataFrame, window: int, bitmap: np.ndarray) -> DataFrame
                     content = int(grams(part, len(part))[0].astype(np.int64))
                     words = None if content in met else (part >> np.uint64(32)).astype("<u4").tobytes()
                     met.add(content)
-                    yield doc_id, text_key, order, anchor, content, at, words
+                    yield doc_id, text_key, order, anchor, content, at, 0 if words is None else len(part), words
 
     return map_partition(
         docs.select("doc_id", "text_key", "order", "text"), rows_of,
-        "doc_id long, text_key long, order long, anchor long, content long, at int, words binary",
+        "doc_id long, text_key long, order long, anchor long, content long, at int, size int, words binary",
     )
 
 
@@ -135,25 +139,54 @@ def _search_shards(window: int, most_words: int):
     return stream
 
 
-def repeated_passages(docs: DataFrame, window: int = 50, bits: int = 26, shard_words: int = 500_000) -> DataFrame:
+def _first_by_hash(rows: DataFrame, window: int) -> DataFrame:
+    """As the search of shards, for segments of any number: ``hits`` of each
+    segment text that holds windows of several documents."""
+
+    def rows_of(batch):
+        for anchor, content, first, last, words in zip(*(c.to_pylist() for c in batch.columns)):
+            hashes = grams(np.frombuffer(words, "<u4").astype(np.uint64), window).astype(np.int64)
+            for i, key in enumerate(hashes.tolist()):
+                yield anchor, content, i, key, first, last
+
+    texts = rows.groupBy("anchor", "content").agg(F.min("order").alias("first"), F.max("order").alias("last"), F.max("words").alias("words"))
+    windows = cut_lineage(
+        map_rows(texts, rows_of, "anchor long, content long, i int, key long, first long, last long"), rows.sparkSession, "passage-windows"
+    )
+    shared = windows.groupBy("anchor", "key").agg(F.min("first").alias("first"), F.max("last").alias("last")).where("first < last")
+    return windows.drop("first", "last").join(shared, ["anchor", "key"]).groupBy("anchor", "content").agg(
+        F.collect_list(F.struct("i", "first")).alias("hits")
+    )
+
+
+def repeated_passages(
+    docs: DataFrame, window: int = 50, bits: int = 26, shard_words: int = 500_000, anchor_words: int = 100_000
+) -> DataFrame:
     """``doc_id``, ``text_key`` and ``at`` for each document that repeats
     ``window`` words or more of one with a smaller id.
 
     ``at`` holds the word offsets at which repeated windows start; offsets
     next to each other form one longer interval.  Null ids come last in order.
+
+    Shards hold up to ``shard_words`` words; an anchor whose segments have more than
+    ``anchor_words`` is not sent to one, and its windows are spread by hash.
     """
     spark = docs.sparkSession
     whole = with_identity(docs).withColumn("order", F.coalesce("doc_id", F.lit(NO_ID)))
     rows = cut_lineage(_segment_rows(whole, window, _shared_anchors(whole, window, bits)), spark, "passage-segments")
+    crowded = cut_lineage(
+        rows.groupBy("anchor").agg(F.sum("size").alias("size")).where(F.col("size") > anchor_words).select("anchor"), spark, "crowded-anchors"
+    )
+    texts = rows.select("anchor", "content", "order", "words")
     found = map_partition(
-        rows.select("anchor", "content", "order", "words").repartition("anchor").sortWithinPartitions("anchor", "content"),
+        texts.join(crowded, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor", "content"),
         _search_shards(window, shard_words), "anchor long, content long, first array<long>",
-    )
-    repeated = F.filter(
-        F.transform("first", lambda f, i: F.when(f < F.col("order"), F.col("at") + i)), lambda at: at.isNotNull()
-    )
+    ).select("anchor", "content", F.transform("first", lambda f, i: F.struct(i.alias("i"), f.alias("first"))).alias("hits"))
+    if not crowded.isEmpty():
+        found = found.unionByName(_first_by_hash(texts.join(crowded, "anchor", "left_semi"), window))
+    repeated = F.transform(F.filter("hits", lambda h: h["first"] < F.col("order")), lambda h: F.col("at") + h["i"])
     return (
-        rows.drop("words").join(found, ["anchor", "content"])
+        rows.drop("size", "words").join(found, ["anchor", "content"])
         .select("doc_id", "text_key", repeated.alias("at")).where(F.size("at") > 0)
         .groupBy("doc_id", "text_key").agg(F.flatten(F.collect_set("at")).alias("at"))
     )
