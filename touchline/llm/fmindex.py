@@ -24,9 +24,11 @@ class BitRank:
         return self.before[word] + np.bitwise_count(below)
 
 
-def sort_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
-    """Starts of all suffixes, sorted by their first ``depth`` symbols or more."""
+def sort_suffixes(text: np.ndarray, depth: int, known: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts of all suffixes, sorted by their first ``depth`` symbols or more,
+    and the rank of each suffix by its first ``known`` symbols, a power of two."""
     rank, width = text.astype(np.int64), 1
+    by_known = rank
     while width < depth:
         after = np.zeros_like(rank)
         after[:-width] = rank[width:] + 1
@@ -36,15 +38,22 @@ def sort_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
         rank = np.empty_like(rank)
         rank[order] = np.concatenate([[0], np.cumsum(sorted_keys[1:] != sorted_keys[:-1])])
         width *= 2
-    return np.argsort(rank, kind="stable")
+        if width == known:
+            by_known = rank
+    return np.argsort(rank, kind="stable"), by_known
 
 
 class FMIndex:
     """Index of ``text``, symbols from 0 up to less than its length plus one,
-    for patterns of up to ``depth`` symbols."""
+    for patterns of up to ``depth`` symbols that stand in the text.
+
+    Sorting has already found the suffixes that share their first symbols, up to the
+    power of two below ``depth``; searches start from these."""
 
     def __init__(self, text: np.ndarray, depth: int):
-        self.suffixes = sort_suffixes(text, depth + 1)
+        self.known = 1 << (depth.bit_length() - 1)
+        self.suffixes, self.rank = sort_suffixes(text, depth + 1, self.known)
+        self.bounds = np.concatenate([[0], np.cumsum(np.bincount(self.rank))])
         last = text[self.suffixes - 1]
         n_symbols = int(text.max()) + 1
         self.levels = []
@@ -72,12 +81,13 @@ class FMIndex:
         return moved + self.shift[symbols]
 
     def ranges(self, text: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """For the ``length`` symbols of ``text`` before each of ``ends``, the
-        range of suffixes that start with them.  A search stops early once a
-        single suffix is left; its range is then the last one reached."""
-        low, high = np.zeros(len(ends), np.int64), np.full(len(ends), len(self.suffixes))
-        going = np.arange(len(ends))
-        for back in range(1, length + 1):
+        """For the ``length`` symbols of ``text``, at least ``known``, before each of
+        ``ends``, the range of suffixes that start with them.  A search stops early
+        once a single suffix is left; its range is then the last one reached."""
+        rank = self.rank[ends - self.known]
+        low, high = self.bounds[rank], self.bounds[rank + 1]
+        going = np.flatnonzero(high - low > 1)
+        for back in range(self.known + 1, length + 1):
             symbols = text[ends[going] - back]
             both = self.extend(np.concatenate([symbols, symbols]), np.concatenate([low[going], high[going]]))
             low[going], high[going] = both[: len(going)], both[len(going) :]
