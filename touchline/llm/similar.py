@@ -237,11 +237,17 @@ def similar_groups(docs: DataFrame, percent: int = 75, size: int = 5) -> DataFra
     ranks = spark.sparkContext.broadcast(token_ranks(sets.select("tokens")))
     shared = cut_lineage(_columns(_leading_tokens(sets, ranks, percent), percent), spark, "similar-shared")
     ranks.destroy()
-    ends = shared.groupBy("holders").agg(F.array(F.min("content"), F.max("content")).alias("ends"))
+    end = F.struct("content", "n", "slack")
+    ends = shared.groupBy("holders").agg(F.array(F.min(end), F.max(end)).alias("ends"))
+    # Sizes, and what either side has left at the first column in common, rule out most pairs that share a passage only.
     stars = (
-        shared.join(ends, "holders").select("content", "n", "tokens", F.explode("ends").alias("group")).where("content != group")
-        .groupBy("group", "content", "n").agg(F.sum("tokens").alias("common"))
-        .where(6 * F.col("common") >= F.expr(f"n - ceil({percent} * n / 100) + 1")).select("content", "group")
+        shared.join(ends, "holders").select("content", "n", "tokens", "slack", F.explode("ends").alias("end")).where("content != end.content")
+        .groupBy(F.col("end.content").alias("group"), "content", "n", F.col("end.n").alias("group_n"))
+        .agg(F.sum("tokens").alias("common"), F.max("slack").alias("slack"), F.max("end.slack").alias("group_slack"))
+        .where(
+            (6 * F.col("common") >= F.expr(f"n - ceil({percent} * n / 100) + 1"))
+            & (F.col("slack") >= percent * F.col("group_n")) & (F.col("group_slack") >= percent * F.col("n"))
+        ).select("content", "group")
     )
     stars = cut_lineage(stars, spark, "similar-stars")
     hubs = stars.select(F.col("group").alias("content"), "group").distinct()
