@@ -2,6 +2,11 @@
 
 The stages run in order, each on all that the one before it kept; results in
 between are Parquet tables in the session's checkpoint folder.
+
+Documents without words, null texts among them, go in the first stage.  Exact
+repeats of a row count as one document and one of them stays.  A null id or
+source is a value like any other, further columns pass through unchanged, and
+an empty table gives an empty result.
 """
 
 import os
@@ -14,6 +19,9 @@ from touchline.operators.lineage import cut_lineage
 
 
 def _measured(docs: DataFrame) -> DataFrame:
+    """Bring ``n_chars`` up to date where the table has it."""
+    if "n_chars" not in docs.columns:
+        return docs
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
