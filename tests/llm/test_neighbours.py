@@ -48,3 +48,13 @@ def test_few_vectors_are_all_compared(spark):
     d = spark.createDataFrame([(i, p.tolist(), "x") for i, p in enumerate(points)], SCHEMA)
     got = neighbours.nearest(d, d, k=20).collect()
     assert len({(r.query_id, r.vec_id) for r in got}) == len(got) == 15 * 14
+
+
+def test_vectors_of_every_length_are_searched(spark):
+    rng = np.random.default_rng(6)
+    points = [rng.standard_normal(3 if i % 4 else 5) for i in range(60)]
+    d = spark.createDataFrame([(i, p.tolist(), "x") for i, p in enumerate(points)], "vec_id long, embedding array<double>, score string")
+    got = {(r.query_id, r["rank"]): r.vec_id for r in neighbours.nearest(d, d.where("vec_id < 8"), k=4).collect()}
+    alike = lambda q: [i for i, p in enumerate(points) if i != q and len(p) == len(points[q])]
+    wanted = {q: sorted(alike(q), key=lambda i: -points[i] @ points[q])[:4] for q in range(8)}
+    assert got == {(q, n + 1): i for q, found in wanted.items() for n, i in enumerate(found)}

@@ -253,3 +253,13 @@ def test_quality_keeps_prose_and_rejects_noise(spark):
 def test_lines_of_rows_with_clashing_columns(docs):
     got = lines.without_repeated_lines(docs, min_docs=2)
     assert got.columns == docs.columns and got.where(F.col("row") != "row").count() == 0
+
+
+def test_menus_and_labels_go_in_any_language(spark):
+    text = "\n".join([
+        "Startseite | Über uns | Impressum", prose(20) + ".", "Kontakt", "Anmelden", "Hilfe", "Warenkorb", "", prose(20) + ".",
+        "mehr lesen", prose(20) + ".", "mehr lesen", prose(20) + ".", "mehr lesen", "Kurz, aber gut.", "Überschrift", prose(20) + ".",
+    ])
+    got = by_id(quality.judge_quality(spark.createDataFrame(rows([(0, text)]), SCHEMA)))[0]
+    left = [line for line in got.cleaned_text.split("\n") if len(line.split()) < 20]
+    assert got.kept and left == ["", "Kurz, aber gut.", "Überschrift"] and got.n_lost_words == 16

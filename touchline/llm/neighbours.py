@@ -9,6 +9,7 @@ by leaf, where every vector is scored exactly.
 
 import heapq
 from dataclasses import dataclass
+from functools import reduce
 from itertools import groupby
 from operator import itemgetter
 
@@ -158,16 +159,25 @@ def nearest(
     Equal vectors are one entry with their ``k + 1`` smallest ids, all that a
     result can hold, so copies never crowd a leaf; a crowded range of leaves
     is split into blocks of about ``block_rows`` entries.  Vectors that are
-    null, zero, or hold a null or non-finite component take no part, nor do
-    vectors of another length than most.  A query without candidates has no
-    rows.
+    null, zero, or hold a null or non-finite component take no part.  Vectors
+    with different numbers of components have no inner product: each number has
+    a forest of its own.  A query without candidates has no rows.
     """
+    widths = [r[0] for r in usable(vectors).select(F.size("embedding").alias("width")).distinct().orderBy("width").collect()]
+    if not widths:
+        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    return reduce(DataFrame.unionByName, (
+        _nearest_of_width(vectors, queries, width, k, n_trees, share, sample_rows, leaf_rows, block_rows, few_rows, seed) for width in widths
+    ))
+
+
+def _nearest_of_width(
+    vectors: DataFrame, queries: DataFrame, width: int, k: int, n_trees: int, share: float,
+    sample_rows: int, leaf_rows: int, block_rows: int, few_rows: int, seed: int,
+) -> DataFrame:
+    """``nearest`` among the vectors and queries of ``width`` components."""
     spark = vectors.sparkSession
     good = usable(vectors)
-    sizes = good.groupBy(F.size("embedding").alias("width")).count().orderBy(F.desc("count"), "width").first()
-    if sizes is None:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    width = sizes["width"]
     by_id = Window.partitionBy("embedding").orderBy("vec_id")
     copies = good.where(F.size("embedding") == width).withColumn("copy", F.row_number().over(by_id)).where(F.col("copy") <= k + 1)
     entries = cut_lineage(

@@ -1,13 +1,17 @@
 """Line-first quality cleaning.
 
-Each line is judged on its own by punctuation, navigation and boilerplate
-rules; lines that fail are removed, and a document that loses too large a
-share of its words is rejected.  Whole-text measures (length, repeated
+Each line is judged by punctuation, navigation and boilerplate rules; lines
+that fail are removed, and a document that loses too large a share of its
+words is rejected.  Most rules look at how lines end, how they are divided and
+whether they come back, which works in any language; word lists only add to
+them for English.  Whole-text measures (length, repeated
 five-word windows) reject documents beforehand.
 """
 
+import re
 from collections import Counter
 from dataclasses import dataclass
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,6 +32,10 @@ BOILERPLATE = (
     b"we use cookies", b"enable javascript", b"click here", b"subscribe to our newsletter", b"powered by",
 )
 
+# What closes a sentence or a part of one, and what stands between the items of a menu.
+CLOSING = tuple(x.encode() for x in ".!?:;,…\"')”’»。！？；：，、」")
+DIVIDERS = re.compile("[|]|·|•|»|›".encode())
+
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -39,6 +47,9 @@ class QualityRules:
     few_marks: int = 2
     menu_words: int = 8
     boilerplate_words: int = 15
+    item_words: int = 3
+    list_lines: int = 4
+    furniture_times: int = 3
     max_lost: int = 50
 
 
@@ -46,8 +57,9 @@ def line_fails(line: bytes, rules: QualityRules) -> bool:
     """Whether a line that has words is noise, a menu or boilerplate.
 
     Noise: more than ``few_marks`` symbols or exclamation marks, and more
-    than ``max_marks`` of them per hundred words.  Menu: at least two words,
-    all of them navigation words.  Boilerplate: a short line holding one of
+    than ``max_marks`` of them per hundred words.  Menu: at least three items of
+    up to ``item_words`` words between dividers, or at least two words, all of
+    them navigation words.  Boilerplate: a short line holding one of
     the known phrases.
     """
     words = line.split()
@@ -56,6 +68,9 @@ def line_fails(line: bytes, rules: QualityRules) -> bool:
         return True
     if len(words) > rules.boilerplate_words:
         return False
+    parts = [n for n in (len(x.split()) for x in DIVIDERS.split(line)) if n]
+    if len(parts) >= 3 and max(parts) <= rules.item_words and not line.rstrip().endswith(CLOSING):
+        return True
     low = line.lower()
     items = [w for w in (x.strip(b"|>.:-") for x in low.split()) if w]
     if 2 <= len(items) <= rules.menu_words and all(w in NAVIGATION for w in items):
@@ -63,6 +78,26 @@ def line_fails(line: bytes, rules: QualityRules) -> bool:
     return any(p in low for p in BOILERPLATE)
 
 
+def page_furniture(lines: list[bytes], rules: QualityRules) -> set[int]:
+    """Places in ``lines``, which all have words, of menus written one item a
+    line and of labels that come back all over a page.
+
+    Both consist of lines of up to ``item_words`` words that close no sentence:
+    ``list_lines`` or more different ones in a row, or one that occurs
+    ``furniture_times`` or more.
+    """
+    short = [i for i, x in enumerate(lines) if len(x) < 200 and len(x.split()) <= rules.item_words and not x.rstrip().endswith(CLOSING)]
+    if len(short) < min(rules.list_lines, rules.furniture_times):
+        return set()
+    times = Counter(lines[i].strip() for i in short)
+    found = {i for i in short if times[lines[i].strip()] >= rules.furniture_times}
+    for _, run in groupby(enumerate(short), key=lambda p: p[1] - p[0]):
+        places = [i for _, i in run]
+        if len({lines[i].strip() for i in places}) >= rules.list_lines:
+            found.update(places)
+    return found
+
+
 def repeated_words(words: list[bytes], size: int = 5) -> int:
     """Words inside a window of ``size`` words that occurs twice or more."""
     windows = list(zip(*(words[i:] for i in range(size))))
@@ -86,12 +121,16 @@ def measure(text: bytes, rules: QualityRules) -> tuple:
     seen: set[bytes] = set()
     n_dup = lost = 0
     kept_lines = []
-    for line in text.split(b"\n"):
+    lines = text.split(b"\n")
+    furniture = page_furniture([x for x in lines if x.strip()], rules)
+    place = -1
+    for line in lines:
         size = len(line.split())
         if size:
+            place += 1
             n_dup += line in seen
             seen.add(line)
-            if line_fails(line, rules):
+            if place in furniture or line_fails(line, rules):
                 lost += size
                 continue
         kept_lines.append(line)
