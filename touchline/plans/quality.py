@@ -165,9 +165,28 @@ def _audit_sql() -> str:
 RESULT_AUDIT_SQL = _audit_sql()
 
 
+def _with_repeat_mark(raw: DataFrame) -> DataFrame:
+    """Every line with ``_maybe_repeated``: true for all lines that occur more than
+    once and for a few others.
+
+    Only a hash of each line is shuffled.  The hashes that repeat become a bitmap
+    of at most 64 million bits, whatever the size of the file, so that lines
+    marked false are known to be single and the others can be compared in full.
+    """
+    line_hash = F.xxhash64(*SEASON_COLUMNS)
+    repeated = raw.select(line_hash.alias("_hash")).groupBy("_hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    word = F.expr("shiftright(_hash, 6) & 1048575")
+    bit = F.expr("shiftleft(1L, cast(_hash & 63 as int))")
+    bitmap = repeated.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    hashed = raw.select(*SEASON_COLUMNS, line_hash.alias("_hash")).withColumn("_word", word)
+    marked = F.coalesce(F.col("_bits").bitwiseAND(bit) != 0, F.lit(False))
+    return hashed.join(F.broadcast(bitmap), "_word", "left").select(*SEASON_COLUMNS, marked.alias("_maybe_repeated"))
+
+
 def duplicate_lines(raw: DataFrame) -> DataFrame:
     """Lines occurring more than once (all 32 columns equal, NULL equal to NULL)."""
-    groups = raw.groupBy(*SEASON_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    candidates = _with_repeat_mark(raw).where("_maybe_repeated")
+    groups = candidates.groupBy(*SEASON_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     return groups.where(F.col("copies") > 1).select(
         "Div", "Date", "HomeTeam", "AwayTeam", "FTHG", "FTAG", "copies"
     )
