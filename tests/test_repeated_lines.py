@@ -29,3 +29,18 @@ def test_only_repeated_lines_are_compared_in_full(lines):
     marks = quality._with_repeat_mark(table).groupBy(*SEASON_COLUMNS).agg(F.min("_maybe_repeated").alias("mark")).collect()
     assert all(r["mark"] for r in marks if counted[tuple(r)[:-1]] > 1)
     assert sum(r["mark"] for r in marks) < 30
+
+
+def test_season_dedup_keeps_one_copy(lines):
+    table, counted = lines
+    once = quality.season_dedup(table)
+    assert Counter(map(tuple, once.collect())) == Counter(set(counted))
+    assert Counter(map(tuple, quality.season_dedup(once).collect())) == Counter(set(counted))
+
+
+def test_season_dedup_shuffles_no_single_line(lines, scratch):
+    table, _ = lines
+    table.write.parquet(f"{scratch}/lines")
+    once = quality.season_dedup(table.sparkSession.read.parquet(f"{scratch}/lines"))
+    plan = once._jdf.queryExecution().optimizedPlan()
+    assert plan.nodeName() == "Union" and "Aggregate" not in plan.children().head().nodeName()

@@ -200,8 +200,13 @@ DUPLICATE_LINES_SQL = (
 
 
 def season_dedup(raw: DataFrame) -> DataFrame:
-    """One copy of each distinct line; values unchanged."""
-    return raw.select(*SEASON_COLUMNS).distinct()
+    """One copy of each distinct line; values unchanged.
+
+    Lines that occur once pass straight through, without a shuffle.
+    """
+    marked = _with_repeat_mark(raw)
+    single = marked.where(~F.col("_maybe_repeated")).select(*SEASON_COLUMNS)
+    return single.unionByName(marked.where("_maybe_repeated").select(*SEASON_COLUMNS).distinct())
 
 
 SEASON_DEDUP_SQL = "SELECT DISTINCT " + ", ".join(_q(c) for c in SEASON_COLUMNS) + " FROM season_results"
