@@ -40,3 +40,20 @@ def test_title_chances(spark, slice_matches):
     expected = sum(3 * odds[m][0] + odds[m][1] for m in ("ab", "ac")) + sum(3 * odds[m][2] + odds[m][1] for m in ("ca", "ba"))
     assert e1["a"].expected_points == pytest.approx(expected)
     assert sum(r.title_chance for r in e1.values()) == pytest.approx(1) and len(got) == 5
+
+
+def test_points_passed_on_grow_more_slowly_than_matches(spark, monkeypatch):
+    # Made-up matches: one league of 400, replayed in slices that hold 4 at the start.
+    rows = [("E1", "01/09/2020", "ab"[i % 2], "ba"[i % 2], 1, 0, f"{1.5 + i / 100}", "4", "6") for i in range(400)]
+    written = []
+
+    def kept(df, session, purpose):
+        written.append(df.persist())
+        return written[-1]
+
+    monkeypatch.setattr("touchline.plans.replay.cut_lineage", kept)
+    got = season_replay(spark.createDataFrame(rows, SCHEMA), 4).collect()
+    assert sum(r.title_chance for r in got) == pytest.approx(1)
+    slices, teams, parts = 10, 2, 6
+    assert written[0].count() <= slices * teams * parts
+    written[0].unpersist()

@@ -3,6 +3,8 @@
 A replay draws every match of a league and season anew from its odds.  A task holds
 the points of all replays for one slice of a league's matches at a time; large
 leagues have several slices, whose points are added up before titles are given.
+Slices grow both in number and in size, by the square root of a league's matches, so
+the points they pass on grow more slowly than the matches.
 """
 
 import zlib
@@ -82,7 +84,7 @@ def season_replay(matches: DataFrame, slice_matches: int = SLICE_MATCHES) -> Dat
         away={"team": "away"} | side("FTAG", "FTHG", "p_away", "p_home"), keep=["Div", "season"],
     ).groupBy("Div", "season", "team").agg(F.sum("points").alias("points"), F.sum("expected").alias("expected_points"))
 
-    leagues = counted.groupBy("Div", "season").agg(F.ceil(F.count("*") / slice_matches).alias("slices"))
+    leagues = counted.groupBy("Div", "season").agg(F.ceil(F.sqrt(F.count("*") / slice_matches)).alias("slices"))
     sliced = counted.join(leagues, ["Div", "season"]).select(
         "Div", "season", "home", "away", "p_home", "p_draw", "slices",
         F.pmod(F.xxhash64("home", "away", "p_home", "p_draw", "FTHG", "FTAG"), "slices").alias("slice"),
