@@ -9,6 +9,7 @@ from touchline.sources.season import (
 )
 from touchline.sources.feeds import (
     read_feed_stream,
+    write_collected_feed,
     read_feed_table,
     type_feed,
     both_feeds_stream,
@@ -17,5 +18,5 @@ from touchline.sources.feeds import (
 
 __all__ = [
     "read_table", "read_season_csv", "conform_season", "season_ingest", "CSV_OPTIONS",
-    "read_feed_stream", "read_feed_table", "type_feed", "both_feeds_stream", "both_feeds_table",
+    "read_feed_stream", "write_collected_feed", "read_feed_table", "type_feed", "both_feeds_stream", "both_feeds_table",
 ]
