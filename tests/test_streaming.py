@@ -252,3 +252,18 @@ def test_long_fields_arrive_whole(spark, tmp_path):
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
     pipelines.start_feed_ingest(spark, str(tmp_path / "untimed"), UNTIMED_LAYOUT, out, ck, available_now=True).awaitTermination(120)
     assert sorted(r[0] for r in spark.read.parquet(out).select("HomeTeam").collect()) == sorted(names)
+
+
+def test_first_merge_settles_feed_rows_once(spark, landing, tmp_path, monkeypatch):
+    settled, latest = [], persist.feeds.latest_match_rows
+    monkeypatch.setattr(persist.feeds, "latest_match_rows", lambda rows: settled.append(rows) or latest(rows))
+    season = spark.createDataFrame([], text_schema(SEASON_COLUMNS))
+    feed = [spark.read.schema(text_schema(TIMED_LAYOUT)).csv(f"{landing}/timed", header=True).selectExpr(
+        "*", "'timed/a.csv' as source_file", f"timestamp_ntz'2025-08-0{day} 12:00:00' as arrived_at") for day in (2, 1)]
+    both = feed[0].unionByName(feed[1])
+    table = f"{tmp_path}/table"
+    assert persist.merge_into_match_table(spark, table, season, both) == 1
+    assert len(settled) == 1
+    rows = persist.read_match_table(spark, table)
+    assert rows.count() == rows.select("Div", "match_date", "HomeTeam", "AwayTeam").distinct().count() > 0
+    assert {r.updated_at.day for r in rows.collect()} == {2}

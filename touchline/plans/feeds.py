@@ -199,8 +199,8 @@ def latest_match_rows(rows: DataFrame) -> DataFrame:
 def merge_match_rows(table: DataFrame, updates: DataFrame) -> DataFrame:
     """Merge match-table rows by key: the latest update of each key wins.
 
-    ``updates`` are rows in match-table form with a complete key and an
-    ``updated_at``.  Rows of ``table`` whose key is incomplete or never
+    ``updates`` are rows in match-table form; those without a complete key or an
+    ``updated_at`` are left out.  Rows of ``table`` whose key is incomplete or never
     updated pass unchanged, repeats included.  Earlier merged rows compete
     with the new ones on ``updated_at``, so a later arrival replaces an
     earlier one and never the reverse, and merging the same updates again

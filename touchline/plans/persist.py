@@ -88,8 +88,10 @@ def merge_into_match_table(spark: SparkSession, table_path: str, season: DataFra
     """
     table_path = table_path.rstrip("/")
     version, folders = _committed(spark, table_path)
-    updates = cut_lineage(feeds.latest_match_rows(feeds.feed_match_rows(feed_rows)), spark, "feed-updates")
+    updates = feeds.feed_match_rows(feed_rows)
     if version:
+        # Read twice: for the seasons touched and for the merge.
+        updates = cut_lineage(feeds.latest_match_rows(updates), spark, "feed-updates")
         touched = {r[0] for r in updates.select(_season_name()).distinct().collect()}
         current = _stored(spark, table_path, [folders[s] for s in sorted(touched & folders.keys())])
     else:
